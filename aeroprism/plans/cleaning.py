@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from aeroprism import schemas
 from aeroprism.operators import cleaning as ops
 from aeroprism.operators.impute import MissingValueImputer
+from aeroprism.operators.profile import mean_of
 from aeroprism.operators.quantiles import column_quantiles
 from aeroprism.plans.common import (
     CLEANED_CTE,
@@ -112,7 +113,7 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"n::{c}"), F.min(c).cast("double").alias(f"min::{c}"),
-                 F.max(c).cast("double").alias(f"max::{c}"), F.avg(c).alias(f"mean::{c}"),
+                 F.max(c).cast("double").alias(f"max::{c}"), mean_of(df, c).alias(f"mean::{c}"),
                  F.stddev_samp(c).alias(f"std::{c}")]
     row = df.agg(*aggs).first()
     med = column_quantiles(df, columns, probs=(0.5,))
