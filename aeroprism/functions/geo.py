@@ -1,15 +1,14 @@
 """Geodesic distance on the WGS-84 ellipsoid (Vincenty's inverse formula, 1975).
 
-The iteration runs as a SQL ``aggregate`` fold, so it stays on the JVM. It is
-meant for tables of distinct routes, not for every fact row: compute once per
-route and join the result back.
+Everything stays on the JVM. It is meant for tables of distinct routes, not
+for every fact row: compute once per route and join the result back.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
@@ -17,17 +16,67 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-ITERATIONS = 100
+ITERATIONS = 20
 
 
 def _c(col):
     return F.col(col) if isinstance(col, str) else col
 
 
+def add_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, out: str,
+                    iterations: int = ITERATIONS) -> DataFrame:
+    """Add ``out``: the WGS-84 distance in km between two points in degrees.
+
+    Each Vincenty iteration is its own projection of one column (the longitude
+    on the auxiliary sphere), so the plan stays linear in the number of
+    iterations and runs inside whole-stage code generation. Identical points
+    give 0; null coordinates give null.
+    """
+    a, f, b = WGS84_A, WGS84_F, WGS84_B
+    rad = math.pi / 180.0
+    tmp = {"su1": "_g_su1", "cu1": "_g_cu1", "su2": "_g_su2", "cu2": "_g_cu2", "L": "_g_L",
+           "lam": "_g_lam"}
+    u1 = F.atan((1 - f) * F.tan(_c(lat1) * rad))
+    u2 = F.atan((1 - f) * F.tan(_c(lat2) * rad))
+    d = df.withColumns({tmp["su1"]: F.sin(u1), tmp["cu1"]: F.cos(u1),
+                        tmp["su2"]: F.sin(u2), tmp["cu2"]: F.cos(u2),
+                        tmp["L"]: (_c(lon2) - _c(lon1)) * rad})
+    d = d.withColumn(tmp["lam"], F.col(tmp["L"]))
+    su1, cu1, su2, cu2 = (F.col(tmp[k]) for k in ("su1", "cu1", "su2", "cu2"))
+
+    def terms(lam):
+        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
+        sin_s = F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
+        cos_s = su1 * su2 + cu1 * cu2 * cos_lam
+        sigma = F.atan2(sin_s, cos_s)
+        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sin_lam / sin_s)
+        cos2a = 1 - sin_a * sin_a
+        cos2sm = F.when(cos2a == 0, F.lit(0.0)).otherwise(cos_s - 2 * su1 * su2 / cos2a)
+        return sin_s, cos_s, sigma, sin_a, cos2a, cos2sm
+
+    for _ in range(iterations):
+        sin_s, cos_s, sigma, sin_a, cos2a, cos2sm = terms(F.col(tmp["lam"]))
+        c = f / 16 * cos2a * (4 + f * (4 - 3 * cos2a))
+        new_lam = F.col(tmp["L"]) + (1 - c) * f * sin_a * (
+            sigma + c * sin_s * (cos2sm + c * cos_s * (-1 + 2 * cos2sm * cos2sm)))
+        d = d.withColumn(tmp["lam"], new_lam)
+    sin_s, cos_s, sigma, _, cos2a, cos2sm = terms(F.col(tmp["lam"]))
+    usq = cos2a * ((a * a - b * b) / (b * b))
+    big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+    big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+    delta = big_b * sin_s * (cos2sm + big_b / 4 * (
+        cos_s * (-1 + 2 * cos2sm * cos2sm)
+        - big_b / 6 * cos2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos2sm * cos2sm)))
+    km = F.when(sin_s == 0, F.lit(0.0)).otherwise(b * big_a * (sigma - delta) / 1000.0)
+    any_null = (_c(lat1).isNull() | _c(lon1).isNull() | _c(lat2).isNull() | _c(lon2).isNull())
+    d = d.withColumn(out, F.when(any_null, F.lit(None).cast("double")).otherwise(km))
+    return d.drop(*tmp.values())
+
+
 def geodesic_km(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS) -> Column:
-    """Shortest distance in km between two (latitude, longitude) points in degrees.
+    """Column form of the same distance, folded with a SQL ``aggregate``.
 
-    Identical points give 0. Null coordinates give null.
+    Convenient for a handful of rows; for tables use ``add_geodesic_km``.
     """
     a, f, b = WGS84_A, WGS84_F, WGS84_B
     rad = math.pi / 180.0

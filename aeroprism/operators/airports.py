@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aeroprism.functions.geo import geodesic_km
+from aeroprism.functions.geo import add_geodesic_km
 from aeroprism.functions.text import same_value_flag
 from aeroprism.operators.joins import bounded_broadcast
 
@@ -171,21 +171,31 @@ def route_table(imputed: DataFrame, centres=None) -> DataFrame:
     """One row per distinct (origin code, destination code) route.
 
     Carries the flight count, both coordinate pairs and the WGS-84 distance;
-    with ``centres`` also both ends' cluster ids. The geodesic fold runs once
-    per route, never per flight.
+    with ``centres`` also both ends' cluster ids. The distance is computed
+    once per route and the nearest centre once per distinct point, never per
+    flight.
     """
     routes = (imputed.groupBy(F.col("ORIGIN_AIRPORT_CODE").alias("origin_code"),
                               F.col("DESTINATION_AIRPORT_CODE").alias("dest_code"))
                      .agg(F.count(F.lit(1)).alias("flights"),
                           F.min("ORIGIN_LAT").alias("o_lat"), F.min("ORIGIN_LON").alias("o_lon"),
                           F.min("DEST_LAT").alias("d_lat"), F.min("DEST_LON").alias("d_lon")))
-    routes = routes.withColumn("distance_km", geodesic_km("o_lat", "o_lon", "d_lat", "d_lon"))
-    if centres is not None:
-        routes = routes.withColumns({
-            "origin_cluster": nearest_centre("o_lat", "o_lon", centres),
-            "dest_cluster": nearest_centre("d_lat", "d_lon", centres),
-        })
-    return routes
+    routes = add_geodesic_km(routes, "o_lat", "o_lon", "d_lat", "d_lon", "distance_km")
+    if centres is None:
+        return routes
+    points = (routes.select(F.col("o_lat").alias("lat"), F.col("o_lon").alias("lon"))
+              .union(routes.select("d_lat", "d_lon")).distinct()
+              .withColumn("cid", nearest_centre("lat", "lon", centres)))
+    pts = bounded_broadcast(points)
+    o = pts.select(F.col("lat").alias("_ola"), F.col("lon").alias("_olo"),
+                   F.col("cid").alias("origin_cluster"))
+    d = pts.select(F.col("lat").alias("_dla"), F.col("lon").alias("_dlo"),
+                   F.col("cid").alias("dest_cluster"))
+    routes = routes.join(o, (routes["o_lat"].eqNullSafe(o["_ola"]))
+                         & (routes["o_lon"].eqNullSafe(o["_olo"])), "left")
+    routes = routes.join(d, (routes["d_lat"].eqNullSafe(d["_dla"]))
+                         & (routes["d_lon"].eqNullSafe(d["_dlo"])), "left")
+    return routes.drop("_ola", "_olo", "_dla", "_dlo")
 
 
 def route_distance_km(imputed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class OneHotVocabulary:
@@ -22,13 +23,25 @@ class OneHotVocabulary:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: list[str], max_levels: int = 10_000) -> "OneHotVocabulary":
+        """Distinct non-null levels of every column from one aggregate job."""
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
+                                    for c in columns]))
+        found = (df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull())
+                   .distinct().limit(max_levels * len(columns) + 1).collect())
+        raw: dict[str, list[str]] = {c: [] for c in columns}
+        for r in found:
+            raw[r["c"]].append(r["v"])
         levels = {}
         for c in columns:
-            values = (df.where(F.col(c).isNotNull()).select(c).distinct()
-                        .limit(max_levels + 1).collect())
-            if len(values) > max_levels:
+            dtype = df.schema[c].dataType
+            if len(raw[c]) > max_levels:
                 raise ValueError(f"{c} has more than {max_levels} levels; not a categorical")
-            levels[c] = sorted(r[0] for r in values)
+            if isinstance(dtype, T.IntegralType):
+                levels[c] = sorted(int(v) for v in raw[c])
+            elif isinstance(dtype, T.FractionalType):
+                levels[c] = sorted(float(v) for v in raw[c])
+            else:
+                levels[c] = sorted(raw[c])
         return cls(levels)
 
     def output_columns(self) -> list[str]:

@@ -19,6 +19,7 @@ from aeroprism import schemas
 from aeroprism.operators.airlines import add_airline_features, airline_stats
 from aeroprism.operators.airports import (
     add_airport_features,
+    add_tiers_and_states,
     airport_importance,
     airport_point_candidates,
     airport_traffic,
@@ -75,11 +76,13 @@ class FeatureModel:
         out = add_airline_features(out, self.airlines)
         return add_date_features(out, keep_date=self.preset == "B")
 
-    def encode(self, featured: DataFrame, label: str | None = schemas.LABEL) -> DataFrame:
-        """record_id, numeric features, indicator columns and the label last."""
+    def encode(self, featured: DataFrame, label: str | None = schemas.LABEL,
+               carry: tuple = ()) -> DataFrame:
+        """record_id, numeric features, indicator columns, the label last
+        (then any ``carry`` columns such as a split marker)."""
         keep = [schemas.ID, *self.numeric_features]
         extra = [label] if label and label in featured.columns else []
-        return featured.select(*keep, *self.vocabulary.indicators(), *extra)
+        return featured.select(*keep, *self.vocabulary.indicators(), *extra, *carry)
 
     def feature_columns(self) -> list[str]:
         return [*self.numeric_features, *self.vocabulary.output_columns()]
@@ -118,12 +121,14 @@ class FeaturePreparation:
     def fit(self, cleaned: DataFrame) -> FeatureModel:
         spark = cleaned.sparkSession
         imputer = MissingValueImputer(self.preset).fit(cleaned)
-        imputed = imputer.transform(cleaned)
-        points = distinct_airport_points(airport_point_candidates(cleaned, imputer.fills))
-        centres = fit_airport_clusters(points, k=self.n_clusters, seed=self.seed)
-        tiers = _small(spark, airport_importance(airport_traffic(imputed)), TIER_SCHEMA)
-        airlines = _small(spark, airline_stats(imputed), AIRLINE_SCHEMA)
-        model = FeatureModel(self.preset, imputer, centres, tiers, airlines, None)
-        featured = model.transform(cleaned)
-        model.vocabulary = OneHotVocabulary.fit(featured, schemas.CATEGORICAL_FEATURES)
-        return model
+        imputed = imputer.transform(cleaned).persist()
+        try:
+            points = distinct_airport_points(airport_point_candidates(cleaned, imputer.fills))
+            centres = fit_airport_clusters(points, k=self.n_clusters, seed=self.seed)
+            tiers = _small(spark, airport_importance(airport_traffic(imputed)), TIER_SCHEMA)
+            airlines = _small(spark, airline_stats(imputed), AIRLINE_SCHEMA)
+            levels = add_date_features(add_tiers_and_states(imputed, tiers))
+            vocabulary = OneHotVocabulary.fit(levels, schemas.CATEGORICAL_FEATURES)
+        finally:
+            imputed.unpersist()
+        return FeatureModel(self.preset, imputer, centres, tiers, airlines, vocabulary)

@@ -54,7 +54,7 @@ def test_quotas(counts: dict, test_size: float) -> dict:
 
 
 def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float = 0.2,
-                     seed: int = 42) -> DataFrame:
+                     seed: int = 42, out_col: str = SPLIT, names=("train", "test")) -> DataFrame:
     """Rows with a label, each with ``split`` = 'train' or 'test'.
 
     The test set takes exactly its per-class quota of the rows with the
@@ -75,14 +75,17 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
                                       .otherwise("edge"))
               .select(label, "_bucket", "_off__one", "_quota", "_status"))
     joined = d.join(F.broadcast(status), [label, "_bucket"])
-    settled = joined.where(F.col("_status") != "edge").withColumn(SPLIT, F.col("_status"))
+    train_name, test_name = names
+    settled = joined.where(F.col("_status") != "edge").withColumn(
+        out_col, F.when(F.col("_status") == "test", test_name).otherwise(train_name))
     w = Window.partitionBy(label, "_bucket").orderBy("_key", "_copy")
     edge = (joined.where(F.col("_status") == "edge")
             .withColumn("_rank", F.col("_off__one") + F.row_number().over(w) - 1)
-            .withColumn(SPLIT, F.when(F.col("_rank") < F.col("_quota"), "test").otherwise("train"))
+            .withColumn(out_col, F.when(F.col("_rank") < F.col("_quota"), test_name)
+                        .otherwise(train_name))
             .drop("_rank"))
     out = settled.unionByName(edge)
-    return out.select(*df.columns, SPLIT)
+    return out.select(*df.columns, out_col)
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:
