@@ -112,6 +112,21 @@ def resampled_run(spark: SparkSession, folder: str) -> TrainingRun:
     return run
 
 
+def build_feature_table_leak_free(spark: SparkSession, folder: str) -> DataFrame:
+    """Preset B: split the cleaned rows first, fit imputation (without the
+    leaky columns) and all feature state on train rows only, keep DATE and
+    DISTANCE, and encode both splits with the same vocabulary."""
+    work = scratch_path(spark, "leak_free")
+    cleaned = write_cleaned_flights(spark, folder, output=f"{work}/cleaned")
+    split = persist(sm.stratified_split(cleaned, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
+                    spark, "leak_free_split")
+    prep = FeaturePreparation("B").fit(split.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT))
+    prep.save(spark, f"{work}/preparation")
+    featured = prep.transform(split)
+    encoded = prep.encode(featured, carry=("DATE", sm.SPLIT))
+    return persist(encoded, spark, "leak_free_features")
+
+
 def _auc(df: DataFrame) -> float | None:
     s = df.select(F.lit("all").alias("g"), F.col(schemas.LABEL).alias(mt.LABEL), "probability")
     return mt.roc_auc(s, "g").first()["roc_auc"]
