@@ -1,15 +1,20 @@
 """Geodesic distance on the WGS-84 ellipsoid (Vincenty's inverse formula, 1975).
 
-Everything stays on the JVM. It is meant for tables of distinct routes, not
-for every fact row: compute once per route and join the result back.
+``add_geodesic_km`` is meant for tables of distinct routes, not for every fact
+row: compute once per route and join the result back. ``geodesic_km`` is the
+same formula as a JVM-side column expression for a handful of rows.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
@@ -23,54 +28,55 @@ def _c(col):
     return F.col(col) if isinstance(col, str) else col
 
 
+def _vincenty_km(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS):
+    """Vectorised Vincenty inverse solution over NumPy arrays (degrees -> km)."""
+    a, f, b = WGS84_A, WGS84_F, WGS84_B
+    big_l = np.radians(lon2 - lon1)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for _ in range(iterations + 1):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+            cs = su1 * su2 + cu1 * cu2 * cl
+            sig = np.arctan2(ss, cs)
+            sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / ss)
+            c2a = 1 - sa * sa
+            c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / c2a)
+            c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+            new_lam = big_l + (1 - c) * f * sa * (sig + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm ** 2)))
+            if _ < iterations:
+                lam = new_lam
+        usq = c2a * (a * a - b * b) / (b * b)
+        big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+        big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+        delta = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm ** 2)
+                                                   - big_b / 6 * c2sm * (-3 + 4 * ss ** 2)
+                                                   * (-3 + 4 * c2sm ** 2)))
+        return np.where(ss == 0, 0.0, b * big_a * (sig - delta) / 1000.0)
+
+
+@F.pandas_udf(T.DoubleType())
+def _vincenty_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    km = _vincenty_km(lat1.to_numpy(float), lon1.to_numpy(float),
+                      lat2.to_numpy(float), lon2.to_numpy(float))
+    out = pd.Series(km)
+    return out.where(~(lat1.isna() | lon1.isna() | lat2.isna() | lon2.isna()), None)
+
+
 def add_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, out: str,
                     iterations: int = ITERATIONS) -> DataFrame:
     """Add ``out``: the WGS-84 distance in km between two points in degrees.
 
-    Each Vincenty iteration is its own projection of one column (the longitude
-    on the auxiliary sphere), so the plan stays linear in the number of
-    iterations and runs inside whole-stage code generation. Identical points
-    give 0; null coordinates give null.
+    Runs as an Arrow-batched pandas UDF with NumPy over whole batches: the
+    plan stays one small projection, and the table it is meant for (distinct
+    routes) is far smaller than the fact table. Identical points give 0; null
+    coordinates give null.
     """
-    a, f, b = WGS84_A, WGS84_F, WGS84_B
-    rad = math.pi / 180.0
-    tmp = {"su1": "_g_su1", "cu1": "_g_cu1", "su2": "_g_su2", "cu2": "_g_cu2", "L": "_g_L",
-           "lam": "_g_lam"}
-    u1 = F.atan((1 - f) * F.tan(_c(lat1) * rad))
-    u2 = F.atan((1 - f) * F.tan(_c(lat2) * rad))
-    d = df.withColumns({tmp["su1"]: F.sin(u1), tmp["cu1"]: F.cos(u1),
-                        tmp["su2"]: F.sin(u2), tmp["cu2"]: F.cos(u2),
-                        tmp["L"]: (_c(lon2) - _c(lon1)) * rad})
-    d = d.withColumn(tmp["lam"], F.col(tmp["L"]))
-    su1, cu1, su2, cu2 = (F.col(tmp[k]) for k in ("su1", "cu1", "su2", "cu2"))
-
-    def terms(lam):
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        sin_s = F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
-        cos_s = su1 * su2 + cu1 * cu2 * cos_lam
-        sigma = F.atan2(sin_s, cos_s)
-        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sin_lam / sin_s)
-        cos2a = 1 - sin_a * sin_a
-        cos2sm = F.when(cos2a == 0, F.lit(0.0)).otherwise(cos_s - 2 * su1 * su2 / cos2a)
-        return sin_s, cos_s, sigma, sin_a, cos2a, cos2sm
-
-    for _ in range(iterations):
-        sin_s, cos_s, sigma, sin_a, cos2a, cos2sm = terms(F.col(tmp["lam"]))
-        c = f / 16 * cos2a * (4 + f * (4 - 3 * cos2a))
-        new_lam = F.col(tmp["L"]) + (1 - c) * f * sin_a * (
-            sigma + c * sin_s * (cos2sm + c * cos_s * (-1 + 2 * cos2sm * cos2sm)))
-        d = d.withColumn(tmp["lam"], new_lam)
-    sin_s, cos_s, sigma, _, cos2a, cos2sm = terms(F.col(tmp["lam"]))
-    usq = cos2a * ((a * a - b * b) / (b * b))
-    big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
-    big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
-    delta = big_b * sin_s * (cos2sm + big_b / 4 * (
-        cos_s * (-1 + 2 * cos2sm * cos2sm)
-        - big_b / 6 * cos2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos2sm * cos2sm)))
-    km = F.when(sin_s == 0, F.lit(0.0)).otherwise(b * big_a * (sigma - delta) / 1000.0)
-    any_null = (_c(lat1).isNull() | _c(lon1).isNull() | _c(lat2).isNull() | _c(lon2).isNull())
-    d = d.withColumn(out, F.when(any_null, F.lit(None).cast("double")).otherwise(km))
-    return d.drop(*tmp.values())
+    return df.withColumn(out, _vincenty_udf(F.col(lat1).cast("double"), F.col(lon1).cast("double"),
+                                            F.col(lat2).cast("double"), F.col(lon2).cast("double")))
 
 
 def geodesic_km(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS) -> Column:
