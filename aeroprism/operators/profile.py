@@ -180,27 +180,44 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
                   .withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows")))
 
 
+PAIRS_PER_PASS = 8
+
+
 def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair; null for
-    fewer than two complete rows or zero variance. One aggregate pass."""
+    fewer than two complete rows or zero variance.
+
+    The numeric columns are projected to doubles once and kept; the pair
+    moments (``regr_count``, ``regr_sxx``, ``regr_syy``, ``regr_sxy``, which are
+    numerically stable) are then aggregated a few pairs per pass, so each
+    aggregate stays small enough for whole-stage code generation.
+    """
     spark = df.sparkSession
     cols = columns or numeric_columns(df)
     if len(cols) < 2:
         raise ValueError("a correlation matrix needs at least two numeric columns")
-    d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}:{cols.index(b)}"
-            aggs += [F.regr_count(b, a).alias(f"n{tag}"), F.regr_sxx(b, a).alias(f"xx{tag}"),
-                     F.regr_syy(b, a).alias(f"yy{tag}"), F.regr_sxy(b, a).alias(f"xy{tag}")]
-    row = d.agg(*aggs).first()
+    names = [f"c{i}" for i in range(len(cols))]
+    d = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)]).persist()
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    stats = {}
+    try:
+        for start in range(0, len(pairs), PAIRS_PER_PASS):
+            chunk = pairs[start:start + PAIRS_PER_PASS]
+            aggs = []
+            for i, j in chunk:
+                a, b = names[i], names[j]
+                aggs += [F.regr_count(b, a).alias(f"n{i}_{j}"), F.regr_sxx(b, a).alias(f"xx{i}_{j}"),
+                         F.regr_syy(b, a).alias(f"yy{i}_{j}"), F.regr_sxy(b, a).alias(f"xy{i}_{j}")]
+            row = d.agg(*aggs).first()
+            for i, j in chunk:
+                stats[(i, j)] = (row[f"n{i}_{j}"], row[f"xx{i}_{j}"], row[f"yy{i}_{j}"],
+                                 row[f"xy{i}_{j}"])
+    finally:
+        d.unpersist()
     data = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            tag = f"{lo}:{hi}"
-            n, xx, yy, xy = row[f"n{tag}"], row[f"xx{tag}"], row[f"yy{tag}"], row[f"xy{tag}"]
+            n, xx, yy, xy = stats[(min(i, j), max(i, j))]
             r = None
             if n and n >= 2 and xx and yy and xx > 0 and yy > 0:
                 r = max(-1.0, min(1.0, xy / math.sqrt(xx * yy)))
