@@ -137,3 +137,64 @@ def random_oversample(df: DataFrame, label: str, id_col: str, seed: int = 42,
     added = (draws.join(indexed, "_idx").drop("_idx", "_key", "_copy")
              .withColumn(flag, F.lit(1)))
     return base.unionByName(added.select(*base.columns))
+
+
+def _unit_draw(seed: int, col: str):
+    """A repeatable uniform number in [0, 1) from a hash of (seed, col)."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(col)), 11)
+    return bits.cast("double") / float(1 << 53)
+
+
+def smote_oversample(df: DataFrame, label: str, id_col: str, feature_cols: list[str],
+                     k: int = 5, seed: int = 42, flag: str = "synthetic") -> DataFrame:
+    """All labelled rows (flag 0) plus synthetic minority rows (flag 1) until
+    both classes are equally frequent.
+
+    Each synthetic row starts from a minority row drawn with replacement and
+    moves a uniform fraction u in [0, 1) of the way to one of its k nearest
+    minority neighbours (exact Euclidean search over the unscaled features,
+    see :mod:`aeroprism.operators.neighbours`): x + u * (neighbour - x).
+    Indicator columns therefore come out fractional. Synthetic rows have a
+    null id; columns other than the label and the features are null too.
+    """
+    from aeroprism.operators import neighbours as nb
+
+    spark = df.sparkSession
+    counts = class_counts(df, label)
+    base = df.where(F.col(label).isNotNull()).withColumn(flag, F.lit(0))
+    if len(counts) < 2:
+        return base
+    minority = min(counts, key=lambda c: (counts[c], c))
+    majority = max(counts, key=lambda c: (counts[c], -c if isinstance(c, int) else 0))
+    m, d = counts[minority], counts[majority] - counts[minority]
+    if d == 0:
+        return base
+    if m < 2:
+        raise ValueError("synthetic rows need at least two minority rows")
+    k = min(k, m - 1)
+    vec = F.array(*[F.col(c).cast("double") for c in feature_cols])
+    rows = with_draw_key(df.where(F.col(label) == minority), id_col, seed)
+    indexed = (exact_rank(rows, [label], "_key", ["_copy"]).withColumnRenamed("_rank", "_idx")
+               .select("_idx", vec.alias(nb.VEC)))
+    points = nb.distinct_points(df.where(F.col(label) == minority), feature_cols).persist()
+    near = nb.nearest_neighbours(points, k)
+    starts = indexed.join(points.select(nb.PID, nb.VEC), nb.VEC).select("_idx", nb.PID)
+    draws = spark.range(d).select(
+        F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(m)).alias("_idx"),
+        F.pmod(F.xxhash64(F.lit(seed + 2), F.col("id")), F.lit(k)).cast("int").alias("_slot"),
+        _unit_draw(seed + 3, "id").alias("_u"))
+    vectors = points.select(F.col(nb.PID).alias("_nid"), F.col(nb.VEC).alias("_to"))
+    made = (draws.join(starts, "_idx")
+            .join(near.select(nb.PID, "_slot", "_nid"), [nb.PID, "_slot"])
+            .join(vectors, "_nid")
+            .join(points.select(nb.PID, F.col(nb.VEC).alias("_from")), nb.PID)
+            .select(F.zip_with("_from", "_to", lambda a, b: a + F.col("_u") * (b - a))
+                    .alias("_new")))
+    fields = {f.name: f.dataType for f in base.schema.fields}
+    added = made.select(*[
+        (F.lit(minority).cast(fields[c]) if c == label
+         else F.lit(1).alias(flag) if c == flag
+         else F.col("_new")[feature_cols.index(c)].alias(c) if c in feature_cols
+         else F.lit(None).cast(fields[c])).alias(c)
+        for c in base.columns])
+    return base.unionByName(added)

@@ -112,6 +112,20 @@ def resampled_run(spark: SparkSession, folder: str) -> TrainingRun:
     return run
 
 
+def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
+    """Preset A feature table, the 80/20 split, and the train rows balanced by
+    synthetic minority rows between each row and its five nearest minority
+    neighbours (unscaled features, as the model sees them)."""
+    work = scratch_path(spark, "smote")
+    table = build_feature_table(spark, folder, state_path=f"{work}/preparation",
+                                output=f"{work}/feature_table")
+    split = sm.stratified_split(table, schemas.LABEL, schemas.ID, TEST_SIZE, SEED)
+    train = persist(split.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT), spark, "smote_train")
+    cols = [c for c in table.columns if c not in (schemas.ID, schemas.LABEL)]
+    balanced = sm.smote_oversample(train, schemas.LABEL, schemas.ID, cols, k=5, seed=SEED)
+    return persist(balanced, spark, "smote_rows")
+
+
 def build_feature_table_leak_free(spark: SparkSession, folder: str) -> DataFrame:
     """Preset B: split the cleaned rows first, fit imputation (without the
     leaky columns) and all feature state on train rows only, keep DATE and
