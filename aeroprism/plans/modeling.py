@@ -50,15 +50,20 @@ def _labelled(df: DataFrame, weight: DataFrame | None) -> DataFrame:
     return sm.with_weights(out, schemas.LABEL, weight, out=tr.WEIGHT)
 
 
-def _fit_and_score(spark, work, encoded, feature_cols, resample: bool):
-    """Carve validation from train, weight or oversample, fit, score all rows."""
+def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None):
+    """Carve validation from train, weight or oversample ('random' or 'smote'),
+    fit, score all rows."""
     train = encoded.where(F.col(sm.SPLIT) == "train")
     parts = sm.stratified_split(train, schemas.LABEL, schemas.ID, VALIDATION_SIZE, SEED,
                                 out_col=PART, names=("fit", "validation"))
     parts = persist(parts, spark, "train_parts")
     fit_rows = parts.where(F.col(PART) == "fit").drop(PART)
     val_rows = _labelled(parts.where(F.col(PART) == "validation").drop(PART), None)
-    if resample:
+    if resample == "smote":
+        fit_rows = sm.smote_oversample(fit_rows, schemas.LABEL, schemas.ID, feature_cols,
+                                       k=5, seed=SEED).drop("synthetic")
+        fit_rows = _labelled(fit_rows, None)
+    elif resample == "random":
         fit_rows = sm.random_oversample(fit_rows, schemas.LABEL, schemas.ID, SEED).drop("synthetic")
         fit_rows = _labelled(fit_rows, None)
     else:
@@ -88,15 +93,20 @@ def training_run(spark: SparkSession, folder: str) -> TrainingRun:
     prep.save(spark, state_path)
     encoded = persist(prep.encode(prep.transform(split), carry=(sm.SPLIT,)), spark, "encoded")
     cols = prep.feature_columns()
-    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=False)
+    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=None)
     run = TrainingRun(work, prep, cols, encoded, fit, model_path, state_path, scored, parts, split)
     _RUNS[key] = run
     return run
 
 
-def resampled_run(spark: SparkSession, folder: str) -> TrainingRun:
-    """Written feature table -> split -> oversampled train rows -> classifier."""
-    key = (spark.sparkContext.applicationId, folder, "resampled")
+def resampled_run(spark: SparkSession, folder: str, sampler: str = "random") -> TrainingRun:
+    """Written feature table -> split -> oversampled train rows -> classifier.
+
+    ``sampler`` is 'random' (copies drawn with replacement) or 'smote'
+    (synthetic rows between minority neighbours)."""
+    if sampler not in ("random", "smote"):
+        raise ValueError(f"unknown sampler {sampler!r}")
+    key = (spark.sparkContext.applicationId, folder, "resampled", sampler)
     if key in _RUNS:
         return _RUNS[key]
     work = scratch_path(spark, "resampled")
@@ -105,7 +115,7 @@ def resampled_run(spark: SparkSession, folder: str) -> TrainingRun:
     encoded = persist(sm.stratified_split(table, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
                       spark, "resampled_split")
     cols = [c for c in table.columns if c not in (schemas.ID, schemas.LABEL)]
-    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=True)
+    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=sampler)
     run = TrainingRun(work, None, cols, encoded, fit, model_path, f"{work}/preparation", scored,
                       parts)
     _RUNS[key] = run
@@ -217,10 +227,10 @@ def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     return persist(scores, spark, "flight_scores_out")
 
 
-def train_resampled_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_resampled_model(spark: SparkSession, folder: str, sampler: str = "random") -> DataFrame:
     """Oversampled training; evaluation on real train and test rows, then the
-    test calibration curve."""
-    run = resampled_run(spark, folder)
+    test calibration curve. ``sampler`` as in :func:`resampled_run`."""
+    run = resampled_run(spark, folder, sampler)
     base = _evaluation(spark, run.scored)
     test = run.scored.where(F.col(sm.SPLIT) == "test").select(
         F.col(sm.SPLIT).alias("split"), F.col(schemas.LABEL).alias(mt.LABEL), "probability")

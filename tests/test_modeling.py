@@ -93,10 +93,30 @@ def test_changing_test_labels_leaves_state(spark, small_dir):
     assert again.centres == run.features.centres
 
 
-@pytest.mark.parametrize("name", ["train_resampled_model"])
-def test_resampled_model_rows(spark, small_dir, name):
-    rows = md.train_resampled_model(spark, small_dir).collect()
+@pytest.mark.parametrize("sampler", ["random", "smote"])
+def test_resampled_model_rows(spark, small_dir, sampler):
+    rows = md.train_resampled_model(spark, small_dir, sampler).collect()
     metrics = {r.metric for r in rows}
     assert {"roc_auc", "average_precision"} <= metrics
     assert any(m.startswith("calibration_bin_") for m in metrics)
     assert {r.split for r in rows} == {"train", "test"}
+
+
+def test_smote_job_balances_train_rows(spark, small_dir):
+    out = md.smote_oversample(spark, small_dir)
+    counts = {(r["Flight_Status"], r["synthetic"]): r["count"]
+              for r in out.groupBy("Flight_Status", "synthetic").count().collect()}
+    real = counts[(0, 0)] + counts[(1, 0)]
+    assert counts[(0, 0)] == counts[(1, 0)] + counts[(1, 1)]
+    assert (0, 1) not in counts
+    assert real == out.where(F.col("record_id").isNotNull()).count()
+    synth = out.where(F.col("synthetic") == 1)
+    assert synth.where(F.col("record_id").isNotNull()).count() == 0
+    feats = [c for c in out.columns if c not in ("record_id", "Flight_Status", "synthetic")]
+    bounds = out.where((F.col("Flight_Status") == 1) & (F.col("synthetic") == 0)).agg(
+        *[F.min(c).alias(f"lo_{c}") for c in feats], *[F.max(c).alias(f"hi_{c}") for c in feats]).first()
+    made = synth.agg(*[F.min(c).alias(f"lo_{c}") for c in feats],
+                     *[F.max(c).alias(f"hi_{c}") for c in feats]).first()
+    for c in feats:
+        assert made[f"lo_{c}"] >= bounds[f"lo_{c}"] - 1e-9
+        assert made[f"hi_{c}"] <= bounds[f"hi_{c}"] + 1e-9
