@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import duckdb
 
@@ -20,7 +21,14 @@ def duckdb_rows(folder: str, sql: str):
     return cols, cur.fetchall()
 
 
+FLOAT_TEXT = re.compile(r"-?\d+\.\d+(e[-+]?\d+)?")
+
+
 def _norm(v, digits):
+    if isinstance(v, str) and FLOAT_TEXT.fullmatch(v):
+        # A double rendered as text (a report's fill value): the last digits
+        # depend on summation order, so it is compared like any double.
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
