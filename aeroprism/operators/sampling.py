@@ -184,10 +184,13 @@ def smote_oversample(df: DataFrame, label: str, id_col: str, feature_cols: list[
         F.pmod(F.xxhash64(F.lit(seed + 2), F.col("id")), F.lit(k)).cast("int").alias("_slot"),
         _unit_draw(seed + 3, "id").alias("_u"))
     vectors = points.select(F.col(nb.PID).alias("_nid"), F.col(nb.VEC).alias("_to"))
-    made = (draws.join(starts, "_idx")
-            .join(near.select(nb.PID, "_slot", "_nid"), [nb.PID, "_slot"])
-            .join(vectors, "_nid")
-            .join(points.select(nb.PID, F.col(nb.VEC).alias("_from")), nb.PID)
+    # (row index, slot) -> (row vector, neighbour vector): m * k rows, so the
+    # d draws meet it in a single join.
+    pairs = (starts.join(near.select(nb.PID, "_slot", "_nid"), nb.PID)
+             .join(vectors, "_nid")
+             .join(points.select(nb.PID, F.col(nb.VEC).alias("_from")), nb.PID)
+             .select("_idx", "_slot", "_from", "_to"))
+    made = (draws.join(pairs, ["_idx", "_slot"])
             .select(F.zip_with("_from", "_to", lambda a, b: a + F.col("_u") * (b - a))
                     .alias("_new")))
     fields = {f.name: f.dataType for f in base.schema.fields}
