@@ -22,7 +22,7 @@ from aeroprism.session import persist
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 8_192
-AUDITED = 64
+AUDITED = 256
 RECALL = 0.99
 FIRST_BEAM = 24
 
@@ -34,23 +34,26 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def audited_beam(graph: SmallWorld, threshold: float) -> int:
-    """The first beam that finds enough of some vectors' true links.
+    """The first beam with which audited vectors are found again.
 
-    Of a vector with more links than half the beam, half the beam must be links:
-    groups are completed afterwards. 0 stands for no beam: compare with all.
+    Stored vectors are turned by the widest angle that still links, each in a
+    random direction, and must lead back to where they came from. 0 stands for
+    no beam: compare with all.
     """
     n, beam = len(graph.vectors), FIRST_BEAM
     picked = np.unique(np.linspace(0, n - 1, min(n, AUDITED)).astype(int))
-    # Most vectors have no near copy, so nearest neighbours are audited too.
-    cosines = graph.vectors[picked] @ graph.vectors.T
-    true = (cosines >= threshold).sum(1)
-    cosines[np.arange(len(picked)), picked] = -np.inf
-    nearest = cosines.argmax(1)
+    stored = graph.vectors[picked].astype(np.float64)
+    aside = np.random.default_rng(11).standard_normal(stored.shape)
+    aside -= np.einsum("ij,ij->i", aside, stored)[:, None] * stored
+    aside /= np.maximum(np.sqrt(np.einsum("ij,ij->i", aside, aside)), 1e-9)[:, None]
+    turned = threshold * stored + np.sqrt(1 - threshold ** 2) * aside
+    near = turned @ graph.vectors.T
+    own = near[np.arange(len(picked)), picked]
     while beam < n:
-        ids, near = graph.search(graph.vectors[picked], beam)
-        hits = np.minimum((near >= threshold).sum(1) / np.minimum(true, beam // 2), 1)
-        again = (ids == nearest[:, None]).any(1) | (true > beam // 2)
-        if hits.mean() >= RECALL and again.mean() >= RECALL:
+        ids, _ = graph.search(turned, beam)
+        # In a dense group others may be nearer; then a full beam of them will do.
+        found = (ids == picked[:, None]).any(1) | ((near > own[:, None]).sum(1) >= beam // 2)
+        if found.mean() >= RECALL:
             return beam
         beam *= 2
     return 0
