@@ -1,10 +1,11 @@
 """Connected components of an edge table, by repeated contraction.
 
-In every round each vertex adopts the closed-neighbourhood member with the
-smallest salted hash, edges are rewritten to the adopted vertices, and loops
-and repeats are dropped. The vertex set shrinks by a constant factor in
-expectation, whatever the shape of the graph: long chains and stars with
-millions of leaves alike. Only aggregates with map-side combining and equi-joins
+In every round each vertex adopts one member of its closed neighbourhood: the
+smallest in the first round, which collapses stars around their smallest member,
+and later the one with the smallest salted hash. Edges are rewritten to the
+adopted vertices, and loops and repeats are dropped. The vertex set shrinks by a
+constant factor in expectation, whatever the shape of the graph: long chains and
+stars with millions of leaves alike. Only aggregates with map-side combining and equi-joins
 are used, and every round's tables are written to the shared work folder.
 """
 
@@ -17,7 +18,8 @@ from aeroprism.session import persist
 
 
 def _ranked(vertex: Column, salt: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(salt), vertex).alias("h"), vertex.alias("v"))
+    first = F.xxhash64(F.lit(salt), vertex) if salt > 1 else F.lit(0).cast("long")
+    return F.struct(first.alias("h"), vertex.alias("v"))
 
 
 def connected_components(edges: DataFrame, spark: SparkSession) -> DataFrame:
@@ -53,7 +55,7 @@ def connected_components(edges: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def spanning_links(pairs) -> list[tuple]:
-    """A star forest with the same components as the given pairs.
+    """``(smallest, other)`` for every other vertex of each component of the pairs.
 
     Used inside tasks, so that a dense group sends one link per member.
     """
@@ -70,5 +72,5 @@ def spanning_links(pairs) -> list[tuple]:
     for a, b in pairs:
         a, b = find(a), find(b)
         if a != b:
-            parent[b] = a
+            parent[max(a, b)] = min(a, b)
     return [(find(x), x) for x in list(parent) if find(x) != x]

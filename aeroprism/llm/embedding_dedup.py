@@ -60,12 +60,12 @@ def audited_beam(graph: SmallWorld, threshold: float) -> int:
 
 
 def verified_links(queries: np.ndarray, members: np.ndarray, weights: np.ndarray, pairs: list[tuple[int, int]],
-                   threshold: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
+                   threshold: float) -> tuple[np.ndarray, list[tuple[bool, int, int]]]:
     """Weight linked to each query, and edges that join what is linked.
 
     ``pairs`` holds candidate (query, member) indexes. Within each group that
     they form, all queries are compared with all members, a block at a time.
-    Edges are (query, member) as well.
+    An edge is (False, query, member) or (True, member, member).
     """
     n = len(queries)
     linked, edges = np.zeros(n, np.int64), []
@@ -84,10 +84,10 @@ def verified_links(queries: np.ndarray, members: np.ndarray, weights: np.ndarray
                 if not len(named):
                     continue
                 low = int(named.min())
-                edges.append((q, int(other[low])))
+                edges.append((False, q, int(other[low])))
                 if int(named.max()) != low:
                     part[np.isin(part, named)] = low
-        edges.extend(("member", int(other[i]), int(other[p])) for i, p in enumerate(part.tolist()) if i != p)
+        edges.extend((True, int(other[i]), int(other[p])) for i, p in enumerate(part.tolist()) if i != p)
     return linked, edges
 
 
@@ -161,8 +161,11 @@ def link_vectors(vectors: DataFrame, spark: SparkSession, id_col: str = "vec_id"
                 i, j = np.nonzero(queries[at:at + 512] @ members.T >= near)
                 pairs += zip((i + at).tolist(), j.tolist())
         linked, edges = verified_links(queries, members, np.array(graph["copies"]), pairs, threshold)
-        named = [(graph["points"][e[1]], graph["points"][e[2]], 0) if e[0] == "member"
-                 else (ids[e[0]], graph["points"][e[1]], int(linked[e[0]])) for e in edges]
+        stored = graph["points"]
+        first = {x: top for top, x in spanning_links(
+            (stored[a] if is_member else ids[a], stored[b]) for is_member, a, b in edges)}
+        named = [(x, first.get(x, x), n) for x, n in zip(ids, linked.tolist())]
+        named += [(x, top, 0) for x, top in first.items()]
         return pa.table({name: pa.array([x[k] for x in named], kind) for k, (name, kind) in enumerate(
             [("a", left.schema.field("point").type), ("b", left.schema.field("point").type), ("n", pa.int64())])})
 
