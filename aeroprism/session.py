@@ -72,4 +72,5 @@ def persist(df, spark: SparkSession, name: str):
     """
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # With the schema given, reading needs no job to look into the files.
+    return spark.read.schema(df.schema).parquet(path)
