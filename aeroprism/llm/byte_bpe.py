@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # How texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 350_000
 NONE = 1 << 62
 
 
@@ -84,26 +84,44 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder:
-    """Encodes texts; remembers the ids of recent words as packed 32-bit ints."""
+    """Encodes texts; remembers the ids of words as packed 32-bit ints.
+
+    The memo has two generations. When the young one is full it replaces the old
+    one, so memory is bounded and frequent words stay.
+    """
 
     def __init__(self, path: str):
         self.ranks = load_ranks(path)
         self.pieces = regex.compile(SPLIT).findall
         self.memo: dict[str, bytes | None] = {}
+        self.old: dict[str, bytes | None] = {}
+
+    def _keep(self, word: str, ids: bytes | None) -> bytes | None:
+        if len(self.memo) >= MEMO_ENTRIES:
+            self.old, self.memo = self.memo, {}
+        if len(word) < 64:
+            self.memo[word] = ids
+        return ids
+
+    def _merged(self, piece: str) -> bytes:
+        return np.array(merge(piece.encode(), self.ranks), np.int32).tobytes()
 
     def _ids(self, text: str) -> bytes:
-        ids = [i for p in self.pieces(text) for i in merge(p.encode(), self.ranks)]
-        return np.array(ids, np.int32).tobytes()
+        return b"".join(map(self._merged, self.pieces(text)))
 
     def _learn(self, word: str) -> bytes | None:
         """Ids of a blank and the word; None if it can't be cut off there."""
-        edge = not word or word[0].isspace() or word[-1].isspace()
-        if len(self.memo) >= MEMO_ENTRIES:
-            self.memo.clear()
-        found = None if edge else self._ids(" " + word)
-        if len(word) < 64:
-            self.memo[word] = found
-        return found
+        if word in self.old:
+            return self._keep(word, self.old[word])
+        if not word or word[0].isspace() or word[-1].isspace():
+            return self._keep(word, None)
+        first, *rest = self.pieces(" " + word)
+        bare = first[1:]
+        if not rest:
+            return self._keep(word, self._merged(first))
+        # The word may be known without what follows it.
+        head = self.memo[bare] if bare in self.memo else self._learn(bare)
+        return self._keep(word, head + b"".join(map(self._merged, rest)))
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the text.
