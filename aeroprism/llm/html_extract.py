@@ -185,13 +185,14 @@ def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if there is none.
 
     Where the page marks an article or main area, other areas don't count.
-    Undecided blocks with no decided neighbour are text.
+    Undecided blocks with no decided neighbour are text. Within the article, a
+    block of links says nothing about the blocks beside it.
     """
     found = blocks(html or "")
     if any(b.main for b in found):
         found = [b for b in found if b.main]
     labels = [decide(b) for b in found]
-    decided = [i for i, x in enumerate(labels) if x is not None]
+    decided = [i for i, x in enumerate(labels) if x or x is False and not found[i].main]
     kept, k = [], 0
     for i, (block, label) in enumerate(zip(found, labels)):
         while k < len(decided) and decided[k] < i:
