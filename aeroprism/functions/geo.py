@@ -1,18 +1,15 @@
 """Geodesic distance on the WGS-84 ellipsoid (Vincenty's inverse formula, 1975).
 
 ``add_geodesic_km`` is meant for tables of distinct routes, not for every fact
-row: compute once per route and join the result back. ``geodesic_km`` is the
-same formula as a JVM-side column expression for a handful of rows.
+row: compute once per route and join the result back.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +21,6 @@ WGS84_B = (1 - WGS84_F) * WGS84_A
 ITERATIONS = 20
 
 
-def _c(col):
-    return F.col(col) if isinstance(col, str) else col
-
-
 def _vincenty_km(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS):
     """Vectorised Vincenty inverse solution over NumPy arrays (degrees -> km)."""
     a, f, b = WGS84_A, WGS84_F, WGS84_B
@@ -55,12 +48,41 @@ def _vincenty_km(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS):
         delta = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm ** 2)
                                                    - big_b / 6 * c2sm * (-3 + 4 * ss ** 2)
                                                    * (-3 + 4 * c2sm ** 2)))
-        return np.where(ss == 0, 0.0, b * big_a * (sig - delta) / 1000.0)
+        km = np.where(ss == 0, 0.0, b * big_a * (sig - delta) / 1000.0)
+        # Almost opposite points: the iteration doesn't settle.
+        return km, (np.abs(new_lam - lam) > 1e-9) | (cs < -0.9999)
+
+
+def _half_way_km(lat1, lon1, lat2, lon2):
+    """Distance between almost opposite points, as the shortest detour.
+
+    Every way leads over the circle a quarter of the globe from the first
+    point, so the best crossing of it is searched, ever more finely.
+    """
+    phi, size, best = np.radians(lat1), np.pi, np.zeros(len(lat1))
+    steps = np.linspace(-1, 1, 181)
+    for _ in range(5):
+        bearing = best[:, None] + size * steps
+        lat = np.degrees(np.arcsin(np.clip(np.cos(phi)[:, None] * np.cos(bearing), -1, 1)))
+        lon = lon1[:, None] + np.degrees(np.arctan2(np.sin(bearing), -np.sin(phi)[:, None] * np.cos(bearing)))
+        ends = [np.broadcast_to(x[:, None], lat.shape) for x in (lat1, lon1, lat2, lon2)]
+        km = _vincenty_km(ends[0], ends[1], lat, lon)[0] + _vincenty_km(lat, lon, ends[2], ends[3])[0]
+        at = km.argmin(1)
+        best, size = np.take_along_axis(bearing, at[:, None], 1)[:, 0], size / 45
+    return km.min(1)
+
+
+def geodesic_km(lat1, lon1, lat2, lon2):
+    """WGS-84 distance in km between points in degrees, opposite ones included."""
+    km, opposite = _vincenty_km(lat1, lon1, lat2, lon2)
+    if opposite.any():
+        km[opposite] = _half_way_km(*(x[opposite] for x in (lat1, lon1, lat2, lon2)))
+    return km
 
 
 @F.pandas_udf(T.DoubleType())
 def _vincenty_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-    km = _vincenty_km(lat1.to_numpy(float), lon1.to_numpy(float),
+    km = geodesic_km(lat1.to_numpy(float), lon1.to_numpy(float),
                       lat2.to_numpy(float), lon2.to_numpy(float))
     out = pd.Series(km)
     return out.where(~(lat1.isna() | lon1.isna() | lat2.isna() | lon2.isna()), None)
@@ -77,59 +99,3 @@ def add_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, o
     """
     return df.withColumn(out, _vincenty_udf(F.col(lat1).cast("double"), F.col(lon1).cast("double"),
                                             F.col(lat2).cast("double"), F.col(lon2).cast("double")))
-
-
-def geodesic_km(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS) -> Column:
-    """Column form of the same distance, folded with a SQL ``aggregate``.
-
-    Convenient for a handful of rows; for tables use ``add_geodesic_km``.
-    """
-    a, f, b = WGS84_A, WGS84_F, WGS84_B
-    rad = math.pi / 180.0
-    phi1, phi2 = _c(lat1) * rad, _c(lat2) * rad
-    big_l = (_c(lon2) - _c(lon1)) * rad
-    u1 = F.atan((1 - f) * F.tan(phi1))
-    u2 = F.atan((1 - f) * F.tan(phi2))
-    start = F.struct(
-        F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
-        F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
-        big_l.alias("L"), big_l.alias("lam"),
-        F.lit(0.0).alias("sin_s"), F.lit(1.0).alias("cos_s"), F.lit(0.0).alias("sigma"),
-        F.lit(1.0).alias("cos2a"), F.lit(0.0).alias("cos2sm"),
-    )
-
-    def step(acc, _i):
-        su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
-        lam = acc["lam"]
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        sin_s = F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
-        cos_s = su1 * su2 + cu1 * cu2 * cos_lam
-        sigma = F.atan2(sin_s, cos_s)
-        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sin_lam / sin_s)
-        cos2a = 1 - sin_a * sin_a
-        cos2sm = F.when(cos2a == 0, F.lit(0.0)).otherwise(cos_s - 2 * su1 * su2 / cos2a)
-        c = f / 16 * cos2a * (4 + f * (4 - 3 * cos2a))
-        new_lam = acc["L"] + (1 - c) * f * sin_a * (
-            sigma + c * sin_s * (cos2sm + c * cos_s * (-1 + 2 * cos2sm * cos2sm)))
-        return F.struct(
-            su1.alias("su1"), cu1.alias("cu1"), su2.alias("su2"), cu2.alias("cu2"),
-            acc["L"].alias("L"), new_lam.alias("lam"),
-            sin_s.alias("sin_s"), cos_s.alias("cos_s"), sigma.alias("sigma"),
-            cos2a.alias("cos2a"), cos2sm.alias("cos2sm"),
-        )
-
-    def finish(acc):
-        sin_s, cos_s, sigma = acc["sin_s"], acc["cos_s"], acc["sigma"]
-        cos2a, cos2sm = acc["cos2a"], acc["cos2sm"]
-        usq = cos2a * ((a * a - b * b) / (b * b))
-        big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
-        big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
-        delta = big_b * sin_s * (cos2sm + big_b / 4 * (
-            cos_s * (-1 + 2 * cos2sm * cos2sm)
-            - big_b / 6 * cos2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos2sm * cos2sm)))
-        metres = b * big_a * (sigma - delta)
-        return F.when(sin_s == 0, F.lit(0.0)).otherwise(metres / 1000.0)
-
-    folded = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step, finish)
-    any_null = (_c(lat1).isNull() | _c(lon1).isNull() | _c(lat2).isNull() | _c(lon2).isNull())
-    return F.when(any_null, F.lit(None).cast("double")).otherwise(folded)

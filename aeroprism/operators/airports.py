@@ -55,15 +55,6 @@ def airport_importance(traffic: DataFrame) -> DataFrame:
     return ranked.select("airport_name", "traffic", "importance_rank", tier.alias("tier"))
 
 
-def tier_difference(tiers: DataFrame) -> dict[str, DataFrame]:
-    """The three tiers as set differences: top 20, top 100 minus top 20, rest."""
-    top20 = tiers.where(F.col("importance_rank") <= LARGE_RANKS).select("airport_name")
-    top100 = tiers.where(F.col("importance_rank") <= MEDIUM_RANKS).select("airport_name")
-    everyone = tiers.select("airport_name")
-    return {"large": top20, "medium": top100.subtract(top20),
-            "small": everyone.subtract(top100)}
-
-
 def airport_point_candidates(cleaned: DataFrame, fills: dict) -> DataFrame:
     """(airport_name, latitude, longitude, imputed, role) for both flight ends.
 

@@ -22,20 +22,18 @@ class OneHotVocabulary:
         self.levels = {c: list(v) for c, v in levels.items()}
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: list[str], max_levels: int = 10_000) -> "OneHotVocabulary":
+    def fit(cls, df: DataFrame, columns: list[str]) -> "OneHotVocabulary":
         """Distinct non-null levels of every column from one aggregate job."""
         pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
                                     for c in columns]))
         found = (df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull())
-                   .distinct().limit(max_levels * len(columns) + 1).collect())
+                   .distinct().collect())
         raw: dict[str, list[str]] = {c: [] for c in columns}
         for r in found:
             raw[r["c"]].append(r["v"])
         levels = {}
         for c in columns:
             dtype = df.schema[c].dataType
-            if len(raw[c]) > max_levels:
-                raise ValueError(f"{c} has more than {max_levels} levels; not a categorical")
             if isinstance(dtype, T.IntegralType):
                 levels[c] = sorted(int(v) for v in raw[c])
             elif isinstance(dtype, T.FractionalType):

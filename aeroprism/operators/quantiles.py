@@ -31,8 +31,7 @@ def to_long(df: DataFrame, columns: list[str], name_col: str = "column_name",
 
 
 def exact_quantiles(long_df: DataFrame, key: str, value: str, probs,
-                    distinct_limit: int = 1_000_000, buckets: int = 1000,
-                    max_rounds: int = 8) -> DataFrame:
+                    distinct_limit: int = 1_000_000, buckets: int = 1000) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``key``.
 
     Returns (key, p, quantile) for every key with at least one non-null value.
@@ -70,10 +69,8 @@ def exact_quantiles(long_df: DataFrame, key: str, value: str, probs,
         return joined.where((F.col(value) >= F.col("_low")) & (F.col(value) <= F.col("_high")))
 
     split_probs = [i / buckets for i in range(1, buckets)]
-    for _ in range(max_rounds):
-        big = [(t, s) for t, s in targets.items() if s[3] > distinct_limit]
-        if not big:
-            break
+    # Distinct values count once here, so every round splits the range.
+    while big := [(t, s) for t, s in targets.items() if s[3] > distinct_limit]:
         cand = candidates(big)
         bounds = cand.groupBy(key, "_rank").agg(
             F.percentile_approx(value, split_probs, 10 * buckets).alias("_bounds"))

@@ -85,15 +85,7 @@ TEXT_FILL_COLUMNS = [
 # Columns that reveal the label: join keys, delay causes and the reason.
 LEAKY_COLUMNS = ["ORIGIN_IATA_CODE", "DEST_IATA_CODE", *DELAY_COLUMNS, "CANCELLATION_REASON"]
 
-# Model inputs before encoding (preset A); preset B adds DISTANCE.
-MODEL_FEATURES = [
-    "MONTH", "DAY", "DAY_OF_WEEK", "SEASON", "IS_WEEKEND",
-    "SCHEDULED_TIME", "DISTANCE_KM",
-    "AIRLINE", "airline_cancellation_rate", "airline_flight_count",
-    "ORIGIN_CLUSTER", "DEST_CLUSTER",
-    "ORIGIN_IMPORTANCE", "DEST_IMPORTANCE",
-    "SAME_STATE",
-]
+# Model inputs that are one-hot encoded.
 CATEGORICAL_FEATURES = ["AIRLINE", "ORIGIN_IMPORTANCE", "DEST_IMPORTANCE", "SEASON"]
 
 
