@@ -19,7 +19,7 @@ from aeroprism.plans.common import (
     cleaned_flights,
     raw_tables,
 )
-from aeroprism.session import persist
+from aeroprism.session import replace_output
 from aeroprism.sources.sinks import export_csv
 
 
@@ -68,7 +68,7 @@ def write_cleaned_flights(spark: SparkSession, folder: str, output: str | None =
     and return it read back. ``csv_output`` adds a headed delimited-text copy."""
     df = cleaned_flights(spark, folder)
     if output is None:
-        written = persist(df, spark, "cleaned_flights")
+        written = replace_output(df, spark, folder, "cleaned_flights")
     else:
         df.write.mode("overwrite").parquet(output)
         written = spark.read.parquet(output)
@@ -77,6 +77,18 @@ def write_cleaned_flights(spark: SparkSession, folder: str, output: str | None =
     return written
 
 
+def sorted_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
+    """The first cleaned flights by record id."""
+    return cleaned_flights(spark, folder).orderBy(schemas.ID).limit(rows)
+
+
+def zero_fill_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Every numeric column of the cleaned flights, with 0 for null."""
+    cleaned = cleaned_flights(spark, folder)
+    numeric = [f.name for f in cleaned.schema if isinstance(f.dataType, T.NumericType)]
+    return cleaned.select(numeric).fillna(0)
+
+
 def clean_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Whole cleaning job; the result is the written table read back."""
     return write_cleaned_flights(spark, folder)

@@ -15,7 +15,7 @@ from aeroprism.operators.features import FeaturePreparation
 from aeroprism.operators.impute import MissingValueImputer
 from aeroprism.plans.cleaning import write_cleaned_flights
 from aeroprism.plans.common import CLEANED_CTE, FILLS_CTE, IMPUTED_CTE, cleaned_flights, raw_tables
-from aeroprism.session import persist, scratch_path
+from aeroprism.session import named_path, replace_output
 
 
 def _imputed(spark, folder):
@@ -56,7 +56,7 @@ def airport_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """100 k-means centres over the airport points, saved for reuse."""
     centres, points = fit_clusters(spark, folder)
     table = ap.cluster_table(spark, centres, points)
-    return persist(table, spark, "airport_centres")
+    return replace_output(table, spark, folder, "airport_centres")
 
 
 def route_distance_km(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     tiers = ap.airport_importance(ap.airport_traffic(imputed))
     df = add_date_features(ap.add_tiers_and_states(imputed, tiers))
     vocab = OneHotVocabulary.fit(df, schemas.CATEGORICAL_FEATURES)
-    vocab.save(spark, scratch_path(spark, "vocabulary"))
+    vocab.save(spark, named_path(spark, folder, "vocabulary"))
     return vocab.transform(df, keep=[schemas.ID])
 
 
@@ -106,10 +106,10 @@ def build_feature_table(spark: SparkSession, folder: str, state_path: str | None
     table, save it, and write the encoded feature table with the label."""
     cleaned = write_cleaned_flights(spark, folder)
     model = FeaturePreparation("A").fit(cleaned)
-    model.save(spark, state_path or scratch_path(spark, "feature_state"))
+    model.save(spark, state_path or named_path(spark, folder, "feature_state"))
     table = model.encode(model.transform(cleaned))
     if output is None:
-        return persist(table, spark, "feature_table")
+        return replace_output(table, spark, folder, "feature_table")
     table.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 

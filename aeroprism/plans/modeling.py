@@ -19,8 +19,16 @@ from aeroprism.operators import sampling as sm
 from aeroprism.operators import training as tr
 from aeroprism.operators.features import FeatureModel, FeaturePreparation
 from aeroprism.plans.cleaning import write_cleaned_flights
+from aeroprism.plans.common import cleaned_flights
 from aeroprism.plans.features import build_feature_table
-from aeroprism.session import persist, scratch_path
+from aeroprism.session import (
+    input_version,
+    named_path,
+    path_exists,
+    persist,
+    replace_output,
+    scratch_path,
+)
 
 TEST_SIZE, VALIDATION_SIZE, SEED = 0.2, 0.1, 42
 PART = "_part"
@@ -80,10 +88,11 @@ def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None):
 
 def training_run(spark: SparkSession, folder: str) -> TrainingRun:
     """Raw tables -> cleaned -> split -> state fitted on train -> classifier."""
-    key = (spark.sparkContext.applicationId, folder, "weighted")
+    version = input_version(spark, folder)
+    key = (spark.sparkContext.applicationId, folder, version, "weighted")
     if key in _RUNS:
         return _RUNS[key]
-    work = scratch_path(spark, "training")
+    work = named_path(spark, folder, f"training-{version}")
     cleaned = write_cleaned_flights(spark, folder, output=f"{work}/cleaned")
     split = persist(sm.stratified_split(cleaned, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
                     spark, "cleaned_split")
@@ -106,7 +115,7 @@ def resampled_run(spark: SparkSession, folder: str, sampler: str = "random") ->
     (synthetic rows between minority neighbours)."""
     if sampler not in ("random", "smote"):
         raise ValueError(f"unknown sampler {sampler!r}")
-    key = (spark.sparkContext.applicationId, folder, "resampled", sampler)
+    key = (spark.sparkContext.applicationId, folder, input_version(spark, folder), "resampled", sampler)
     if key in _RUNS:
         return _RUNS[key]
     work = scratch_path(spark, "resampled")
@@ -217,14 +226,17 @@ def save_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Load the saved preparation state and classifier, score every cleaned
-    flight row and write the scores."""
-    run = training_run(spark, folder)
-    state = FeatureModel.load(spark, run.state_path)
-    model = GBTClassificationModel.load(run.model_path)
-    cleaned = spark.read.parquet(f"{run.work}/cleaned")
+    flight row and write the scores. Only where no session has trained on these
+    files yet, the training job runs first."""
+    work = named_path(spark, folder, f"training-{input_version(spark, folder)}")
+    if not path_exists(spark, f"{work}/classifier/metadata/_SUCCESS"):
+        training_run(spark, folder)
+    state = FeatureModel.load(spark, f"{work}/preparation")
+    model = GBTClassificationModel.load(f"{work}/classifier")
+    cleaned = cleaned_flights(spark, folder)
     encoded = state.encode(state.transform(cleaned), label=None)
     scores = tr.predict(model, encoded, state.feature_columns(), [schemas.ID])
-    return persist(scores, spark, "flight_scores_out")
+    return replace_output(scores, spark, folder, "scored_flights")
 
 
 def train_resampled_model(spark: SparkSession, folder: str, sampler: str = "random") -> DataFrame:

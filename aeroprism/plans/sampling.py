@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroprism import schemas
 from aeroprism.operators import sampling as sm
 from aeroprism.plans.common import flights
-from aeroprism.session import persist
+from aeroprism.session import replace_output
 
 TEST_SIZE, SEED = 0.2, 42
 
@@ -16,7 +16,7 @@ def split_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled flight rows with their split, written so later jobs reuse them."""
     rows = flights(spark, folder).select(schemas.ID, schemas.LABEL, "MONTH", "DAY")
     split = sm.stratified_split(rows, schemas.LABEL, schemas.ID, TEST_SIZE, SEED)
-    return persist(split, spark, "split_assignment")
+    return replace_output(split, spark, folder, "split_assignment")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:

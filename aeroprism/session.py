@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,3 +75,44 @@ def persist(df, spark: SparkSession, name: str):
     df.write.mode("overwrite").parquet(path)
     # With the schema given, reading needs no job to look into the files.
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return files.exists(where)
+
+
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A short name for the present state of a folder's files.
+
+    It changes with the name, size or modification time of any file.
+    """
+    files, where = _file_system(spark, folder)
+    found, each = [], files.listFiles(where, True)
+    while each.hasNext():
+        f = each.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def named_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the output ``name`` of jobs over ``folder`` lies, in any session.
+
+    With ``spark.checkpoint.dir`` set, the place outlives the session, so later
+    ones find what earlier ones saved.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/outputs/{source}/{name}"
+
+
+def replace_output(df, spark: SparkSession, folder: str, name: str):
+    """Write a job's output to its named place, replace the earlier one, read it back."""
+    path = named_path(spark, folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
