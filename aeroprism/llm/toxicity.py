@@ -210,7 +210,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, spark: SparkSession, id_col
     rows = persist(docs.join(drawn, docs[id_col] == drawn["known_id"])
                    .groupBy(F.coalesce(docs[text_col], F.lit("")).alias("text")).agg(F.max("label").alias("label"))
                    .select("label", split("text").alias("words")), spark, "training-words")
-    ends = rows.agg(F.min("label"), F.max("label")).first()
+    ends = rows.agg(F.min("label"), F.max("label"), F.avg("label")).first()
     if ends[0] == ends[1]:
         return ToxicityModel(costs, {}, 20.0 if ends[1] else -20.0)
     vector = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=5.0, vocabSize=1 << 17)
@@ -220,8 +220,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, spark: SparkSession, id_col
         if "vocabulary size should be > 0" not in str(error):
             raise
         terms = vector.setMinDF(1.0).fit(rows)
-    model = LogisticRegression(maxIter=60, regParam=0.002, elasticNetParam=0.5, standardization=False).fit(
-        terms.transform(rows))
+    # Both labels weigh the same, else one toxic word in a text seldom suffices.
+    share = ends[2]
+    weighted = terms.transform(rows).withColumn(
+        "weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
+    model = LogisticRegression(maxIter=60, regParam=0.002, elasticNetParam=0.5, standardization=False,
+                               weightCol="weight").fit(weighted)
     weights = {t: float(w) for t, w in zip(terms.vocabulary, model.coefficients.toArray()) if w}
     return ToxicityModel(costs, weights, float(model.intercept))
 
