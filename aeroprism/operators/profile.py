@@ -17,12 +17,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeroprism import schemas
-from aeroprism.operators.quantiles import QUARTILES, column_quantiles
+from aeroprism.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
+from aeroprism.session import persist
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -160,6 +162,30 @@ def column_modes(df: DataFrame, columns=None) -> dict[str, tuple]:
     return out
 
 
+def value_summary(df: DataFrame) -> tuple[dict[str, int], dict[str, tuple], dict[str, float]]:
+    """Distinct counts, modes and medians per column.
+
+    Each type family is unpivoted and reduced to value counts once; those are
+    written, and everything else is derived from them.
+    """
+    spark = df.sparkSession
+    distinct, modes, numbers = dict.fromkeys(df.columns, 0), {}, None
+    for fam, cols in _families(df).items():
+        counts = persist(value_counts(df, cols, fam), spark, f"{fam}-value-counts")
+        found = counts.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct((-F.col("count")).alias("neg"), "value")).alias("b"))
+        for r in found.collect():
+            distinct[r["column_name"]] = r["n"]
+            modes[r["column_name"]] = (r["b"]["value"], -r["b"]["neg"])
+        if fam in ("integral", "fractional"):
+            part = counts.select("column_name", F.col("value").cast("double").alias("value"), "count")
+            numbers = part if numbers is None else numbers.union(part)
+    medians = {} if numbers is None else {
+        r["column_name"]: r["quantile"]
+        for r in exact_quantiles(numbers, "column_name", "value", (0.5,), count="count").collect()}
+    return distinct, modes, medians
+
+
 def column_mode(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     modes = column_modes(df)
@@ -180,47 +206,87 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
                   .withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows")))
 
 
-PAIRS_PER_PASS = 8
+def _batch_moments(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Count, both means and centred products of every pair of columns.
+
+    Values are shifted by the first known one of their column before they are
+    multiplied, which keeps precision and makes a constant column exactly flat.
+    """
+    first = known.argmax(axis=0)
+    shift = np.where(known.any(axis=0), values[first, np.arange(values.shape[1])], 0.0)
+    y = np.where(known, values - shift, 0.0)
+    m = known.astype(float)
+    n = m.T @ m
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean = np.where(n > 0, (y.T @ m) / n, 0.0)
+    squares = (y * y).T @ m - n * mean * mean
+    return np.stack([n, mean + shift[:, None], mean.T + shift[None, :], squares, squares.T,
+                     y.T @ y - n * mean * mean.T])
+
+
+def _merge_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Moments of two sets of rows together."""
+    n = a[0] + b[0]
+    share = np.divide(b[0], n, out=np.zeros_like(n), where=n > 0)
+    dx = np.where((a[0] > 0) & (b[0] > 0), b[1] - a[1], 0.0)
+    dy = np.where((a[0] > 0) & (b[0] > 0), b[2] - a[2], 0.0)
+    both = a[0] * share
+    return np.stack([n, np.where(a[0] > 0, a[1] + dx * share, b[1]), np.where(a[0] > 0, a[2] + dy * share, b[2]),
+                     a[3] + b[3] + dx * dx * both, a[4] + b[4] + dy * dy * both, a[5] + b[5] + dx * dy * both])
+
+
+def pair_moments(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(moments array<double>)``: one row for all rows of ``df``, none if it is empty.
+
+    The flattened array holds, for each ordered pair of columns, the moments of
+    the rows where both are known. One pass over the table: every task reduces
+    its rows to one such array, and partial arrays are merged in two steps.
+    """
+    k = len(columns)
+
+    def reduce_rows(batches):
+        total = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            values = np.column_stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns])
+            found = _batch_moments(values, known)
+            total = found if total is None else _merge_moments(total, found)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["moments"])
+
+    def merge(batches):
+        total = None
+        for batch in batches:
+            for row in batch.column(0).to_pylist():
+                found = np.array(row).reshape(6, k, k)
+                total = found if total is None else _merge_moments(total, found)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["moments"])
+
+    schema = "moments array<double>"
+    doubles = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    partial = doubles.mapInArrow(reduce_rows, schema)
+    return partial.repartition(64).mapInArrow(merge, schema).repartition(1).mapInArrow(merge, schema)
 
 
 def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair; null for
-    fewer than two complete rows or zero variance.
-
-    The numeric columns are projected to doubles once and kept; the pair
-    moments (``regr_count``, ``regr_sxx``, ``regr_syy``, ``regr_sxy``, which are
-    numerically stable) are then aggregated a few pairs per pass, so each
-    aggregate stays small enough for whole-stage code generation.
-    """
+    fewer than two complete rows or zero variance."""
     spark = df.sparkSession
     cols = columns or numeric_columns(df)
     if len(cols) < 2:
         raise ValueError("a correlation matrix needs at least two numeric columns")
-    names = [f"c{i}" for i in range(len(cols))]
-    d = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)]).persist()
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    stats = {}
-    try:
-        for start in range(0, len(pairs), PAIRS_PER_PASS):
-            chunk = pairs[start:start + PAIRS_PER_PASS]
-            aggs = []
-            for i, j in chunk:
-                a, b = names[i], names[j]
-                aggs += [F.regr_count(b, a).alias(f"n{i}_{j}"), F.regr_sxx(b, a).alias(f"xx{i}_{j}"),
-                         F.regr_syy(b, a).alias(f"yy{i}_{j}"), F.regr_sxy(b, a).alias(f"xy{i}_{j}")]
-            row = d.agg(*aggs).first()
-            for i, j in chunk:
-                stats[(i, j)] = (row[f"n{i}_{j}"], row[f"xx{i}_{j}"], row[f"yy{i}_{j}"],
-                                 row[f"xy{i}_{j}"])
-    finally:
-        d.unpersist()
+    k = len(cols)
+    row = pair_moments(df, cols).first()
+    n, _, _, xx, yy, xy = np.array(row["moments"]).reshape(6, k, k) if row else np.zeros((6, k, k))
     data = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            n, xx, yy, xy = stats[(min(i, j), max(i, j))]
             r = None
-            if n and n >= 2 and xx and yy and xx > 0 and yy > 0:
-                r = max(-1.0, min(1.0, xy / math.sqrt(xx * yy)))
+            if n[i, j] >= 2 and xx[i, j] > 0 and yy[i, j] > 0:
+                r = float(max(-1.0, min(1.0, xy[i, j] / math.sqrt(xx[i, j]) / math.sqrt(yy[i, j]))))
             data.append((a, b, r))
     return spark.createDataFrame(data, "column_a string, column_b string, correlation double")
 
@@ -296,6 +362,9 @@ def histogram_bins(n: int, lo: float, hi: float, q25: float, q75: float) -> int:
     return max(1, int(math.ceil(rng / width)))
 
 
+BIN_STRETCH = 100_000
+
+
 def histogram(df: DataFrame, columns=None) -> DataFrame:
     """Equal-width bins per numeric column, empty bins included."""
     spark = df.sparkSession
@@ -308,14 +377,12 @@ def histogram(df: DataFrame, columns=None) -> DataFrame:
             continue
         params.append((c, histogram_bins(s["count"], s["min"], s["max"], s["q25"], s["q75"]),
                        s["min"], s["max"]))
-    bins = [(c, i, lo + i * (hi - lo) / k, lo + (i + 1) * (hi - lo) / k)
-            for c, k, lo, hi in params for i in range(k)]
-    pdf = spark.createDataFrame(params, "column_name string, bins int, lo double, hi double")
+    pdf = spark.createDataFrame(params, "column_name string, bins bigint, lo double, hi double")
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value").where(F.col("value").isNotNull())
     joined = long.join(F.broadcast(pdf), "column_name")
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
-    raw = F.floor((F.col("value") - F.col("lo")) / width).cast("int")
+    raw = F.floor((F.col("value") - F.col("lo")) / width).cast("long")
 
     def edge(i):
         return F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.col("bins")
@@ -327,10 +394,15 @@ def histogram(df: DataFrame, columns=None) -> DataFrame:
             .otherwise(i0))
     counts = joined.withColumn("bin", adj).groupBy("column_name", "bin").agg(
         F.count(F.lit(1)).alias("count"))
-    grid = spark.createDataFrame(bins, "column_name string, bin int, lower double, upper double")
+    # An outlier can ask for billions of bins, so tasks enumerate them in stretches.
+    last = F.col("bins") - 1
+    grid = (pdf.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(BIN_STRETCH))))
+            .repartition("column_name", "start")
+            .withColumn("bin", F.explode(F.sequence("start", F.least(last, F.col("start") + BIN_STRETCH - 1))))
+            .select("column_name", "bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper")))
     return (grid.join(counts, ["column_name", "bin"], "left")
                 .withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
-                .select("column_name", "bin", "lower", "upper", "count"))
+                .select("column_name", F.col("bin").cast("int").alias("bin"), "lower", "upper", "count"))
 
 
 def log_density(df: DataFrame, columns: list[str], grid_points: int = 200) -> DataFrame:

@@ -30,16 +30,17 @@ def to_long(df: DataFrame, columns: list[str], name_col: str = "column_name",
     return wide.unpivot([], columns, name_col, value_col)
 
 
-def exact_quantiles(long_df: DataFrame, key: str, value: str, probs,
-                    distinct_limit: int = 1_000_000, buckets: int = 1000) -> DataFrame:
+def exact_quantiles(long_df: DataFrame, key: str, value: str, probs, distinct_limit: int = 1_000_000,
+                    buckets: int = 1000, count: str | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``key``.
 
     Returns (key, p, quantile) for every key with at least one non-null value.
+    ``count`` names a column that says how often each row's value occurs.
     """
     spark = long_df.sparkSession
     probs = [float(p) for p in probs]
     vals = (long_df.where(F.col(value).isNotNull())
-                   .groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
+                   .groupBy(key, value).agg((F.sum(count) if count else F.count(F.lit(1))).alias("_cnt"))
                    .persist())
     sizes = vals.groupBy(key).agg(F.sum("_cnt").alias("_n"),
                                   F.count(F.lit(1)).alias("_d")).collect()

@@ -17,11 +17,11 @@ from aeroprism import schemas
 from aeroprism.operators.profile import (
     column_modes,
     format_value,
-    null_counts,
     numeric_columns,
     sample_values,
     text_columns,
     value_counts,
+    value_summary,
 )
 from aeroprism.operators.quantiles import column_quantiles
 
@@ -37,8 +37,11 @@ ROBUST = "median (robust to outliers)"
 NORMAL = "mean (normal distribution)"
 
 
-def column_statistics(df: DataFrame) -> dict[str, dict]:
-    """Per column: type, rows, nulls, distinct (text), min, max, std, binary flag."""
+def column_statistics(df: DataFrame, distinct: dict[str, int] | None = None) -> dict[str, dict]:
+    """Per column: type, rows, nulls, distinct (text), min, max, std, binary flag.
+
+    Known ``distinct`` counts save counting them again.
+    """
     num = numeric_columns(df)
     txt = text_columns(df)
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -49,9 +52,9 @@ def column_statistics(df: DataFrame) -> dict[str, dict]:
                  F.stddev_samp(v).alias(f"std::{c}"), F.avg(v).alias(f"mean::{c}"),
                  F.count_if(~v.isin(0.0, 1.0)).alias(f"nonbin::{c}")]
     row = df.agg(*aggs).first()
-    distinct = {}
-    if txt:
-        for r in value_counts(df, txt, "text").groupBy("column_name").count().collect():
+    if distinct is None:
+        distinct = {}
+        for r in value_counts(df, txt, "text").groupBy("column_name").count().collect() if txt else ():
             distinct[r["column_name"]] = r["count"]
     out = {}
     for f in df.schema.fields:
@@ -108,18 +111,22 @@ def _literal(value, data_type) -> str:
     return f"CAST({sql_string(format_value(value))} AS {data_type.simpleString()})"
 
 
-def fill_expressions(df: DataFrame, stats: dict | None = None) -> list[tuple]:
+def fill_expressions(df: DataFrame, stats: dict | None = None, modes: dict[str, tuple] | None = None,
+                     medians: dict[str, float] | None = None) -> list[tuple]:
     """[(column, recommendation, fill value text, Spark SQL expression or None)].
 
     The expression yields the filled column; None means the column is dropped
-    (all null) or needs a manual type decision.
+    (all null) or needs a manual type decision. Known modes and medians aren't
+    computed again.
     """
     stats = stats or column_statistics(df)
     recs = {c: recommend(stats[c]) for c in df.columns}
-    need_mode = [c for c, r in recs.items() if r == MOST_FREQUENT]
-    need_median = [c for c, r in recs.items() if r in (PERCENTAGE, LARGE_COUNTS, ROBUST)]
-    modes = column_modes(df, need_mode) if need_mode else {}
-    medians = column_quantiles(df, need_median, probs=(0.5,)) if need_median else {}
+    if modes is None:
+        need = [c for c, r in recs.items() if r == MOST_FREQUENT]
+        modes = column_modes(df, need) if need else {}
+    if medians is None:
+        need = [c for c, r in recs.items() if r in (PERCENTAGE, LARGE_COUNTS, ROBUST)]
+        medians = {c: q.get(0.5) for c, q in column_quantiles(df, need, probs=(0.5,)).items()}
     out = []
     for f in df.schema.fields:
         c, r = f.name, recs[f.name]
@@ -139,7 +146,7 @@ def fill_expressions(df: DataFrame, stats: dict | None = None) -> list[tuple]:
             v = stats[c]["mean"]
             out.append((c, r, format_value(v), f"coalesce({q}, {_literal(v, f.dataType)})"))
         else:
-            v = medians[c].get(0.5)
+            v = medians[c]
             out.append((c, r, format_value(v), f"coalesce({q}, {_literal(v, f.dataType)})"))
     return out
 
@@ -166,23 +173,19 @@ def apply_fill_expressions(df: DataFrame, expressions: DataFrame | list) -> Data
 def missing_value_profile(df: DataFrame, sample_size: int = 5, seed: int = 42) -> DataFrame:
     """Per column: type, missing share, distinct count, range, mode, samples,
     recommendation and a fill expression, worst columns first."""
-    from aeroprism.operators.profile import distinct_counts
     spark = df.sparkSession
-    stats = column_statistics(df)
-    rows, _ = null_counts(df)
-    uniq = {r["column_name"]: r["distinct_values"] for r in distinct_counts(df).collect()}
+    uniq, modes, medians = value_summary(df)
+    stats = column_statistics(df, uniq)
     num = numeric_columns(df)
-    med = column_quantiles(df, num, probs=(0.5,))
-    modes = column_modes(df)
     samples = {r["column_name"]: r["samples"] for r in
                sample_values(df, schemas.ID, sample_size, seed).collect()}
-    exprs = {c: (r, v, e) for c, r, v, e in fill_expressions(df, stats)}
+    exprs = {c: (r, v, e) for c, r, v, e in fill_expressions(df, stats, modes, medians)}
     items = []
     for f in df.schema.fields:
         c, s = f.name, stats[f.name]
-        pct = 100.0 * s["nulls"] / rows if rows else 0.0
+        pct = 100.0 * s["nulls"] / s["rows"] if s["rows"] else 0.0
         items.append([c, schemas.short_type(f.dataType), s["nulls"], pct, uniq.get(c, 0),
-                      s.get("min") if c in num else None, med.get(c, {}).get(0.5) if c in num else None,
+                      s.get("min") if c in num else None, medians.get(c) if c in num else None,
                       s.get("max") if c in num else None,
                       format_value(modes[c][0]) if c in modes else None,
                       samples.get(c), exprs[c][0], exprs[c][2]])

@@ -278,11 +278,12 @@ SELECT count(*) AS total_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM fli
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_records)) AS duplicate_rows
 FROM flight_records"""
 
+# Ids count from zero here: shifting changes no correlation, but DuckDB loses digits on large values.
 CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
     f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
     f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
     f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS correlation "
-    f"FROM flight_records"
+    f"FROM (SELECT * REPLACE (record_id - (SELECT min(record_id) FROM flight_records) AS record_id) FROM flight_records)"
     for a in _NUMERIC for b in _NUMERIC)
 
 TOP_CANCELLED_ORIGINS_SQL = """
