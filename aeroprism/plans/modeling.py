@@ -32,6 +32,8 @@ from aeroprism.session import (
 
 TEST_SIZE, VALIDATION_SIZE, SEED = 0.2, 0.1, 42
 PART = "_part"
+# Labelled rows that one classifier is fitted and validated on, at most (in expectation).
+TRAINING_ROWS = 2_000_000
 
 
 @dataclass
@@ -58,10 +60,15 @@ def _labelled(df: DataFrame, weight: DataFrame | None) -> DataFrame:
     return sm.with_weights(out, schemas.LABEL, weight, out=tr.WEIGHT)
 
 
-def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None):
+def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None,
+                   training_rows: int = TRAINING_ROWS):
     """Carve validation from train, weight or oversample ('random' or 'smote'),
-    fit, score all rows."""
+    fit, score all rows. A hash of the id draws about ``training_rows`` of the
+    train rows, if there are more."""
     train = encoded.where(F.col(sm.SPLIT) == "train")
+    share = training_rows / max(1, train.count())
+    if share < 1:
+        train = train.where(F.pmod(F.xxhash64(F.lit("fit"), schemas.ID), F.lit(1_000_000)) < share * 1_000_000)
     parts = sm.stratified_split(train, schemas.LABEL, schemas.ID, VALIDATION_SIZE, SEED,
                                 out_col=PART, names=("fit", "validation"))
     parts = persist(parts, spark, "train_parts")
@@ -86,18 +93,25 @@ def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None):
     return fit, model_path, scored, parts
 
 
-def training_run(spark: SparkSession, folder: str) -> TrainingRun:
-    """Raw tables -> cleaned -> split -> state fitted on train -> classifier."""
+def _training_place(spark: SparkSession, folder: str, version: str, preset: str = "A") -> str:
+    return named_path(spark, folder, f"training-{version}" + ("" if preset == "A" else f"-{preset}"))
+
+
+def training_run(spark: SparkSession, folder: str, preset: str = "A") -> TrainingRun:
+    """Raw tables -> cleaned -> split -> state fitted on train -> classifier.
+
+    Preset 'B' leaves out the columns that are known only after a flight.
+    """
     version = input_version(spark, folder)
-    key = (spark.sparkContext.applicationId, folder, version, "weighted")
+    key = (spark.sparkContext.applicationId, folder, version, "weighted", preset)
     if key in _RUNS:
         return _RUNS[key]
-    work = named_path(spark, folder, f"training-{version}")
+    work = _training_place(spark, folder, version, preset)
     cleaned = write_cleaned_flights(spark, folder, output=f"{work}/cleaned")
     split = persist(sm.stratified_split(cleaned, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
                     spark, "cleaned_split")
     train_clean = split.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT)
-    prep = FeaturePreparation("A").fit(train_clean)
+    prep = FeaturePreparation(preset).fit(train_clean)
     state_path = f"{work}/preparation"
     prep.save(spark, state_path)
     encoded = persist(prep.encode(prep.transform(split), carry=(sm.SPLIT,)), spark, "encoded")
@@ -108,22 +122,27 @@ def training_run(spark: SparkSession, folder: str) -> TrainingRun:
     return run
 
 
-def resampled_run(spark: SparkSession, folder: str, sampler: str = "random") -> TrainingRun:
+def resampled_run(spark: SparkSession, folder: str, sampler: str = "random",
+                  leak_free: bool = False) -> TrainingRun:
     """Written feature table -> split -> oversampled train rows -> classifier.
 
     ``sampler`` is 'random' (copies drawn with replacement) or 'smote'
-    (synthetic rows between minority neighbours)."""
+    (synthetic rows between minority neighbours). ``leak_free`` takes the
+    leak-free feature table, which brings its own split."""
     if sampler not in ("random", "smote"):
         raise ValueError(f"unknown sampler {sampler!r}")
-    key = (spark.sparkContext.applicationId, folder, input_version(spark, folder), "resampled", sampler)
+    key = (spark.sparkContext.applicationId, folder, input_version(spark, folder), "resampled", sampler, leak_free)
     if key in _RUNS:
         return _RUNS[key]
     work = scratch_path(spark, "resampled")
-    table = build_feature_table(spark, folder, state_path=f"{work}/preparation",
-                                output=f"{work}/feature_table")
-    encoded = persist(sm.stratified_split(table, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
-                      spark, "resampled_split")
-    cols = [c for c in table.columns if c not in (schemas.ID, schemas.LABEL)]
+    if leak_free:
+        encoded = build_feature_table_leak_free(spark, folder, state_path=f"{work}/preparation")
+    else:
+        table = build_feature_table(spark, folder, state_path=f"{work}/preparation",
+                                    output=f"{work}/feature_table")
+        encoded = persist(sm.stratified_split(table, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
+                          spark, "resampled_split")
+    cols = [c for c in encoded.columns if c not in (schemas.ID, schemas.LABEL, sm.SPLIT, "DATE")]
     fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=sampler)
     run = TrainingRun(work, None, cols, encoded, fit, model_path, f"{work}/preparation", scored,
                       parts)
@@ -145,7 +164,7 @@ def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
     return persist(balanced, spark, "smote_rows")
 
 
-def build_feature_table_leak_free(spark: SparkSession, folder: str) -> DataFrame:
+def build_feature_table_leak_free(spark: SparkSession, folder: str, state_path: str | None = None) -> DataFrame:
     """Preset B: split the cleaned rows first, fit imputation (without the
     leaky columns) and all feature state on train rows only, keep DATE and
     DISTANCE, and encode both splits with the same vocabulary."""
@@ -154,7 +173,7 @@ def build_feature_table_leak_free(spark: SparkSession, folder: str) -> DataFrame
     split = persist(sm.stratified_split(cleaned, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
                     spark, "leak_free_split")
     prep = FeaturePreparation("B").fit(split.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT))
-    prep.save(spark, f"{work}/preparation")
+    prep.save(spark, state_path or f"{work}/preparation")
     featured = prep.transform(split)
     encoded = prep.encode(featured, carry=("DATE", sm.SPLIT))
     return persist(encoded, spark, "leak_free_features")
@@ -200,9 +219,11 @@ def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
     return _evaluation(spark, training_run(spark, folder).scored)
 
 
-def train_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole modelling job from the raw tables; returns the evaluation rows."""
-    return evaluate_model(spark, folder)
+def train_cancellation_model(spark: SparkSession, folder: str, preset: str = "A") -> DataFrame:
+    """Whole modelling job from the raw tables; returns the evaluation rows.
+
+    ``preset`` as in :func:`training_run`."""
+    return _evaluation(spark, training_run(spark, folder, preset).scored)
 
 
 def save_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +249,7 @@ def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Load the saved preparation state and classifier, score every cleaned
     flight row and write the scores. Only where no session has trained on these
     files yet, the training job runs first."""
-    work = named_path(spark, folder, f"training-{input_version(spark, folder)}")
+    work = _training_place(spark, folder, input_version(spark, folder))
     if not path_exists(spark, f"{work}/classifier/metadata/_SUCCESS"):
         training_run(spark, folder)
     state = FeatureModel.load(spark, f"{work}/preparation")
@@ -239,10 +260,11 @@ def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     return replace_output(scores, spark, folder, "scored_flights")
 
 
-def train_resampled_model(spark: SparkSession, folder: str, sampler: str = "random") -> DataFrame:
+def train_resampled_model(spark: SparkSession, folder: str, sampler: str = "random",
+                          leak_free: bool = False) -> DataFrame:
     """Oversampled training; evaluation on real train and test rows, then the
-    test calibration curve. ``sampler`` as in :func:`resampled_run`."""
-    run = resampled_run(spark, folder, sampler)
+    test calibration curve. Options as in :func:`resampled_run`."""
+    run = resampled_run(spark, folder, sampler, leak_free)
     base = _evaluation(spark, run.scored)
     test = run.scored.where(F.col(sm.SPLIT) == "test").select(
         F.col(sm.SPLIT).alias("split"), F.col(schemas.LABEL).alias(mt.LABEL), "probability")

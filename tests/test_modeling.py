@@ -16,6 +16,33 @@ def test_patience_rule():
     assert stopped and stop == 53 and best == 3
 
 
+def test_round_metrics_with_ties():
+    auc, precision = tr.ranking_metrics(np.array([0.9, 0.5]), np.array([0.5, 0.1, 0.7]))
+    # Pairs won: 3 and 1.5 of 3 each. Precision 1/1 at 0.9 and 2/4 at 0.5.
+    assert auc == 0.75 and precision == 0.75
+    assert tr.ranking_metrics(np.array([]), np.array([0.5])) == (None, None)
+    assert tr.ranking_metrics(np.array([0.5]), np.array([])) == (None, 1.0)
+
+
+def test_cut_model_scores_like_a_shorter_fit(spark, tmp_path):
+    rows = spark.range(400).select((F.col("id") % 17).cast("double").alias("x"), (F.col("id") % 5).cast("double").alias("y"),
+                                   ((F.col("id") % 17 > 8) | (F.col("id") % 5 == 0)).cast("double").alias("label"))
+    vectors = tr.assemble(rows, ["x", "y"], ["label"])
+    cut = tr.first_trees(tr.fit_gbt(vectors, 6, None), 3)
+    short = tr.fit_gbt(vectors, 3, None)
+    cut.write().save(f"{tmp_path}/cut")
+    found = [[r.probability for r in tr.predict(m, rows, ["x", "y"], ["x", "y"]).collect()]
+             for m in (cut, short, type(cut).load(f"{tmp_path}/cut"))]
+    assert len(cut.trees) == 3 and found[0] == found[1] == found[2]
+
+
+def test_curve_ends_at_the_metrics_of_the_scored_rows(spark, small_dir):
+    run = md.training_run(spark, small_dir)
+    best = next(c for c in run.fit.curve if c[5])
+    found = md.train_classifier(spark, small_dir).first()
+    assert abs(best[1] - found.train_roc_auc) < 1e-9 and abs(best[3] - found.validation_roc_auc) < 1e-9
+
+
 def test_curve_probabilities_match_model(spark, small_dir):
     run = md.training_run(spark, small_dir)
     rows = run.encoded.limit(300)
@@ -102,6 +129,14 @@ def test_resampled_model_rows(spark, small_dir, sampler):
     assert {r.split for r in rows} == {"train", "test"}
 
 
+def test_leak_free_training_leaves_the_date_out(spark, small_dir):
+    run = md.resampled_run(spark, small_dir, leak_free=True)
+    assert "DATE" in run.encoded.columns and "DATE" not in run.feature_cols
+    assert run.fit.model.numFeatures == len(run.feature_cols)
+    rows = md.train_resampled_model(spark, small_dir, leak_free=True).collect()
+    assert {r.split for r in rows} == {"train", "test"}
+
+
 def test_smote_job_balances_train_rows(spark, small_dir):
     out = md.smote_oversample(spark, small_dir)
     counts = {(r["Flight_Status"], r["synthetic"]): r["count"]
