@@ -3,12 +3,14 @@
 A segment tree over the byte positions of a piece holds the leftmost pair of
 lowest rank. A merge updates the two neighbouring pairs and removes one, each in
 logarithmic time, so a piece of n bytes takes O(n log n), however long it is.
+Nodes have up to ``FAN_OUT`` children: most words fit into one node.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 # How texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_ENTRIES = 350_000
+FAN_OUT = 32
 NONE = 1 << 62
 
 
@@ -38,44 +41,35 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
-    n = len(piece)
-    size = 1 << (n - 1).bit_length()
-    tree = [NONE] * (2 * size)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            tree[size + i] = rank * size + i
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def put(i: int, value: int) -> None:
-        node = size + i
-        tree[node] = value
-        while node > 1:
-            twin = tree[node ^ 1]
-            if twin < value:
-                value = twin
-            node >>= 1
-            if tree[node] == value:
-                return
-            tree[node] = value
+    n, rank_of = len(piece), ranks.get
+    pairs = [NONE if (rank := rank_of(piece[i:i + 2])) is None else rank * n + i for i in range(n)]
+    pairs[-1] = NONE
+    upper, top = [], pairs
+    while len(top) > FAN_OUT:
+        top = [min(top[i:i + FAN_OUT]) for i in range(0, len(top), FAN_OUT)]
+        upper.append(top)
+
+    def put(i: int, rank: int | None) -> None:
+        pairs[i] = NONE if rank is None else rank * n + i
+        below = pairs
+        for level in upper:
+            i //= FAN_OUT
+            level[i] = min(below[i * FAN_OUT:(i + 1) * FAN_OUT])
+            below = level
 
     after = list(range(1, n + 1))
     before = list(range(-1, n))
-    while tree[1] < NONE:
-        i = tree[1] & (size - 1)
+    while (lowest := min(top)) < NONE:
+        i = lowest % n
         gone = after[i]
         end = after[gone]
         after[i] = end
         before[end] = i
-        put(gone, NONE)
-        rank = ranks.get(piece[i:after[end]]) if end < n else None
-        put(i, NONE if rank is None else rank * size + i)
+        put(gone, None)
+        put(i, rank_of(piece[i:after[end]]) if end < n else None)
         if i:
             prior = before[i]
-            rank = ranks.get(piece[prior:end])
-            put(prior, NONE if rank is None else rank * size + prior)
+            put(prior, rank_of(piece[prior:end]))
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
@@ -83,70 +77,37 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder:
-    """Encodes texts; remembers the ids of words as packed 32-bit ints.
+class Memo(dict):
+    """Packed 32-bit ids of the pieces seen so far; unseen ones are merged.
 
     The memo has two generations. When the young one is full it replaces the old
-    one, so memory is bounded and frequent words stay.
+    one, so memory is bounded and frequent pieces stay.
     """
 
-    def __init__(self, path: str):
-        self.ranks = load_ranks(path)
-        self.pieces = regex.compile(SPLIT).findall
-        self.memo: dict[str, bytes | None] = {}
-        self.old: dict[str, bytes | None] = {}
-
-    def _keep(self, word: str, ids: bytes | None) -> bytes | None:
-        if len(self.memo) >= MEMO_ENTRIES:
-            self.old, self.memo = self.memo, {}
-        if len(word) < 64:
-            self.memo[word] = ids
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+        self.old: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.old.get(piece) or array("i", merge(piece.encode(), self.ranks)).tobytes()
+        if len(piece) < 64:
+            if len(self) >= MEMO_ENTRIES:
+                self.old = dict(self)
+                self.clear()
+            self[piece] = ids
         return ids
 
-    def _merged(self, piece: str) -> bytes:
-        return np.array(merge(piece.encode(), self.ranks), np.int32).tobytes()
-
-    def _ids(self, text: str) -> bytes:
-        return b"".join(map(self._merged, self.pieces(text)))
-
-    def _learn(self, word: str) -> bytes | None:
-        """Ids of a blank and the word; None if it can't be cut off there."""
-        if word in self.old:
-            return self._keep(word, self.old[word])
-        if not word or word[0].isspace() or word[-1].isspace():
-            return self._keep(word, None)
-        first, *rest = self.pieces(" " + word)
-        bare = first[1:]
-        if not rest:
-            return self._keep(word, self._merged(first))
-        # The word may be known without what follows it.
-        head = self.memo[bare] if bare in self.memo else self._learn(bare)
-        return self._keep(word, head + b"".join(map(self._merged, rest)))
+
+class Encoder:
+    """Encodes texts into packed ids."""
+
+    def __init__(self, path: str):
+        self.pieces = regex.compile(SPLIT).findall
+        self.memo = Memo(load_ranks(path))
 
     def encode(self, text: str) -> bytes:
-        """Packed ids of the text.
-
-        A match of the split pattern never spans the place before a single
-        blank between two visible characters, so texts are cut there and words
-        are looked up; runs of white space stay with their neighbours.
-        """
-        first, *words = text.split(" ")
-        parts = [self.memo[w] if w in self.memo else self._learn(w) for w in words]
-        if None not in parts and first and not first[-1].isspace():
-            return self._ids(first) + b"".join(parts)
-        out, held = [], first
-        for word, ids in zip(words, parts):
-            if ids is None or not held or held[-1].isspace():
-                if ids is None and word and not word[0].isspace() and held and not held[-1].isspace():
-                    out.append(self._ids(held))
-                    held = " " + word
-                else:
-                    held += " " + word
-            else:
-                out.append(self._ids(held))
-                held = " " + word
-        out.append(self._ids(held))
-        return b"".join(out)
+        return b"".join(map(self.memo.__getitem__, self.pieces(text)))
 
 
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
