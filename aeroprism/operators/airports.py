@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from aeroprism.functions.geo import add_geodesic_km
 from aeroprism.functions.text import same_value_flag
 from aeroprism.operators.joins import bounded_broadcast
+from aeroprism.session import persist
 
 ORIGIN_NAME, DEST_NAME = "ORIGIN_AIRPORT_NORMALIZED", "DESTINATION_AIRPORT_NORMALIZED"
 LARGE_RANKS, MEDIUM_RANKS = 20, 100
@@ -174,10 +175,12 @@ def route_table(imputed: DataFrame, centres=None) -> DataFrame:
     routes = add_geodesic_km(routes, "o_lat", "o_lon", "d_lat", "d_lon", "distance_km")
     if centres is None:
         return routes
+    # Written once, so that neither the points nor the joins below group the flights again.
+    routes = persist(routes, imputed.sparkSession, "routes")
     points = (routes.select(F.col("o_lat").alias("lat"), F.col("o_lon").alias("lon"))
               .union(routes.select("d_lat", "d_lon")).distinct()
               .withColumn("cid", nearest_centre("lat", "lon", centres)))
-    pts = bounded_broadcast(points)
+    pts = bounded_broadcast(persist(points, imputed.sparkSession, "route-points"))
     o = pts.select(F.col("lat").alias("_ola"), F.col("lon").alias("_olo"),
                    F.col("cid").alias("origin_cluster"))
     d = pts.select(F.col("lat").alias("_dla"), F.col("lon").alias("_dlo"),

@@ -15,7 +15,7 @@ from aeroprism.operators.features import FeaturePreparation
 from aeroprism.operators.impute import MissingValueImputer
 from aeroprism.plans.cleaning import write_cleaned_flights
 from aeroprism.plans.common import CLEANED_CTE, FILLS_CTE, IMPUTED_CTE, cleaned_flights, raw_tables
-from aeroprism.session import named_path, replace_output
+from aeroprism.session import named_path, persist, replace_output
 
 
 def _imputed(spark, folder):
@@ -70,7 +70,7 @@ def airport_features(spark: SparkSession, folder: str) -> DataFrame:
     cleaned, model, imputed = _imputed(spark, folder)
     points = ap.distinct_airport_points(ap.airport_point_candidates(cleaned, model.fills))
     centres = ap.fit_airport_clusters(points)
-    tiers = ap.airport_importance(ap.airport_traffic(imputed))
+    tiers = persist(ap.airport_importance(ap.airport_traffic(imputed)), spark, "tiers")
     out = ap.add_airport_features(imputed, centres, tiers)
     return out.select(schemas.ID, "ORIGIN_CLUSTER", "DEST_CLUSTER", "ORIGIN_IMPORTANCE",
                       "DEST_IMPORTANCE", "DISTANCE_KM", "ORIGIN_STATE", "DESTINATION_STATE",
@@ -93,7 +93,7 @@ def date_features(spark: SparkSession, folder: str) -> DataFrame:
 def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     """Indicators of airline, both tiers and season, vocabulary fitted and saved."""
     cleaned, model, imputed = _imputed(spark, folder)
-    tiers = ap.airport_importance(ap.airport_traffic(imputed))
+    tiers = persist(ap.airport_importance(ap.airport_traffic(imputed)), spark, "tiers")
     df = add_date_features(ap.add_tiers_and_states(imputed, tiers))
     vocab = OneHotVocabulary.fit(df, schemas.CATEGORICAL_FEATURES)
     vocab.save(spark, named_path(spark, folder, "vocabulary"))
