@@ -2,9 +2,10 @@
 
 Distinct vectors of a label are dealt to shards of bounded size, and each shard
 gets a graph. Every vector searches every shard of its label. The beam widens
-until audited vectors find their links again; the cosine of the groups found is
-then verified in double precision, and links are united to components. A dense
-group gives one edge per member and task, not all its pairs.
+until audited vectors find their links again; a vector whose whole beam links may
+have more links and is compared with the whole shard. The cosine of the groups
+found is then verified in double precision, and links are united to components. A
+dense group gives one edge per member and task, not all its pairs.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def audited_beam(graph: SmallWorld, threshold: float) -> int:
 
     Stored vectors are turned by the widest angle that still links, each in a
     random direction, and must lead back to where they came from. 0 stands for
-    no beam: compare with all.
+    no beam: compare with all, which costs less than a very wide beam.
     """
     n, beam = len(graph.vectors), FIRST_BEAM
     picked = np.unique(np.linspace(0, n - 1, min(n, AUDITED)).astype(int))
@@ -47,12 +48,10 @@ def audited_beam(graph: SmallWorld, threshold: float) -> int:
     aside -= np.einsum("ij,ij->i", aside, stored)[:, None] * stored
     aside /= np.maximum(np.sqrt(np.einsum("ij,ij->i", aside, aside)), 1e-9)[:, None]
     turned = threshold * stored + np.sqrt(1 - threshold ** 2) * aside
-    near = turned @ graph.vectors.T
-    own = near[np.arange(len(picked)), picked]
-    while beam < n:
-        ids, _ = graph.search(turned, beam)
-        # In a dense group others may be nearer; then a full beam of them will do.
-        found = (ids == picked[:, None]).any(1) | ((near > own[:, None]).sum(1) >= beam // 2)
+    while beam < n // 8:
+        ids, cosines = graph.search(turned, beam)
+        # In a dense group others may be nearer; a beam full of links leads to a whole comparison.
+        found = (ids == picked[:, None]).any(1) | (cosines[:, -1] >= threshold)
         if found.mean() >= RECALL:
             return beam
         beam *= 2
@@ -60,11 +59,12 @@ def audited_beam(graph: SmallWorld, threshold: float) -> int:
 
 
 def verified_links(queries: np.ndarray, members: np.ndarray, weights: np.ndarray, pairs: list[tuple[int, int]],
-                   threshold: float) -> tuple[np.ndarray, list[tuple[bool, int, int]]]:
+                   crowded: np.ndarray, threshold: float) -> tuple[np.ndarray, list[tuple[bool, int, int]]]:
     """Weight linked to each query, and edges that join what is linked.
 
     ``pairs`` holds candidate (query, member) indexes. Within each group that
     they form, all queries are compared with all members, a block at a time.
+    Queries marked in ``crowded`` are compared with every member there is.
     An edge is (False, query, member) or (True, member, member).
     """
     n = len(queries)
@@ -72,9 +72,10 @@ def verified_links(queries: np.ndarray, members: np.ndarray, weights: np.ndarray
     groups: dict[int, list[int]] = {}
     for top, x in spanning_links((a, n + b) for a, b in pairs):
         groups.setdefault(top, [top]).append(x)
-    for group in groups.values():
-        own = np.array([x for x in group if x < n])
-        other = np.array([x - n for x in group if x >= n])
+    compared = [(np.flatnonzero(crowded), np.arange(len(members)))]
+    compared += [(np.array([x for x in group if x < n and not crowded[x]], np.int64),
+                  np.array([x - n for x in group if x >= n], np.int64)) for group in groups.values()]
+    for own, other in compared:
         part = np.arange(len(other))  # the smallest place linked with each member so far
         for at in range(0, len(own), 256):
             close = queries[own[at:at + 256]] @ members[other].T >= threshold
@@ -150,17 +151,15 @@ def link_vectors(vectors: DataFrame, spark: SparkSession, id_col: str = "vec_id"
         place = {p: i for i, p in enumerate(graph["points"])}
         pairs = [(i, place[p]) for i, p in enumerate(ids) if p in place]
         near = threshold - 1e-5
+        crowded = np.full(len(queries), not beam)
         if beam:
             layers = [np.frombuffer(x, np.int32).reshape(-1, len(x) // 4 // n).astype(np.int64)
                       for x, n in zip(graph["links"], layer_sizes(len(members), len(graph["links"])))]
             found, cosines = SmallWorld(members, layers).search(queries, beam)
             i, j = np.nonzero(cosines >= near)
             pairs += zip(i.tolist(), found[i, j].tolist())
-        else:
-            for at in range(0, len(queries), 512):
-                i, j = np.nonzero(queries[at:at + 512] @ members.T >= near)
-                pairs += zip((i + at).tolist(), j.tolist())
-        linked, edges = verified_links(queries, members, np.array(graph["copies"]), pairs, threshold)
+            crowded = cosines[:, -1] >= near
+        linked, edges = verified_links(queries, members, np.array(graph["copies"]), pairs, crowded, threshold)
         stored = graph["points"]
         first = {x: top for top, x in spanning_links(
             (stored[a] if is_member else ids[a], stored[b]) for is_member, a, b in edges)}

@@ -66,6 +66,18 @@ def test_links_across_shards_and_blocks(spark, monkeypatch):
     check_links(spark)
 
 
+def test_links_between_tight_groups_larger_than_the_beam(spark):
+    rng = np.random.default_rng(8)
+    centre, aside = np.eye(16)[:2]
+    other = 0.985 * centre + np.sqrt(1 - 0.985 ** 2) * aside
+    made = np.concatenate([c + 1e-4 * rng.standard_normal((200, 16)) for c in (centre, other)])
+    made = np.concatenate([made, rng.standard_normal((200, 16))])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(made)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame(rows, SCHEMA), spark).collect()}
+    assert all(found[i] == (399, 0) for i in range(400))
+    assert all(found[i] == (0, i) for i in range(400, 600))
+
+
 def test_graph_recall():
     rng = np.random.default_rng(3)
     rows = embedding_dedup.unit(rng.standard_normal((3000, 24)))
