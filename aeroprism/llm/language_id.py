@@ -4,7 +4,8 @@ Four kinds of evidence are combined: the likelihood of the text under character
 models of each language, the language that the markup declares, the address
 suffix, and the host. The host's prior is smoothed towards that of its suffix,
 and this towards that of the corpus; all come from grouped counts. Models are
-counted over all rows, grouped by declared language.
+counted over all rows, grouped by declared language, and a short built-in text
+of each language.
 """
 
 from __future__ import annotations
@@ -20,6 +21,30 @@ from aeroprism.llm.arrow import map_rows
 from aeroprism.session import persist
 
 LANGUAGES = ("en", "de", "fr", "es")
+# A little of each language, so that one which no row declares has a model too.
+SEEDS = {
+    "en": """The people of the town have always known that there is more than one way to tell this story. When we were young, our mother
+would often say that nothing should be thrown away, because you never know what could still be useful. They had been working with
+each other for years before anything was written about it, and which of them was right does not matter now. If you want to know
+how it was made, you will have to ask those who were there. It has many good things, but some are not what they seem to be.""",
+    "de": """Die Menschen in der Stadt haben immer gewusst, dass es mehr als einen Weg gibt, diese Geschichte zu erzählen. Als wir jung
+waren, sagte unsere Mutter oft, man solle nichts wegwerfen, weil man nie weiß, was noch nützlich sein könnte. Sie hatten schon
+viele Jahre miteinander gearbeitet, bevor etwas darüber geschrieben wurde, und wer von ihnen recht hatte, ist jetzt nicht mehr
+wichtig. Wenn du wissen willst, wie es gemacht wird, musst du auch die fragen, die dabei waren. Für uns ist das eine schöne Zeit.""",
+    "fr": """Les gens de la ville ont toujours su qu'il y a plus d'une façon de raconter cette histoire. Quand nous étions jeunes, notre
+mère disait souvent qu'il ne faut rien jeter, parce qu'on ne sait jamais ce qui pourrait encore être utile. Ils avaient travaillé
+ensemble pendant des années avant que quelque chose soit écrit, et celui qui avait raison n'a plus d'importance maintenant. Si vous
+voulez savoir comment cela est fait, vous devez aussi demander à ceux qui étaient là. C'est pour eux un très beau moment avec le temps.""",
+    "es": """La gente de la ciudad siempre ha sabido que hay más de una manera de contar esta historia. Cuando éramos jóvenes, nuestra
+madre decía muchas veces que no se debe tirar nada, porque nunca se sabe lo que todavía podría ser útil. Ellos habían trabajado
+juntos durante muchos años antes de que se escribiera algo sobre el tema, y quién de los dos tenía razón ya no importa ahora. Si
+quieres saber cómo se hace, tienes que preguntar también a los que estaban allí. Para el niño es una cosa muy buena con su señor.""",
+}
+# Other ways to declare a language.
+TAG_NAMES = {
+    "eng": "en", "english": "en", "deu": "de", "ger": "de", "german": "de", "deutsch": "de", "fra": "fr", "fre": "fr",
+    "french": "fr", "français": "fr", "francais": "fr", "spa": "es", "spanish": "es", "español": "es", "espanol": "es",
+}
 BASE = 64
 STEP = 1 << 20
 # Neighbouring characters repeat each other's evidence; this is its share.
@@ -46,8 +71,11 @@ def _trigrams(text: str) -> Iterator[np.ndarray]:
 
 
 def language_of_tag(tag: Column) -> Column:
-    """``en`` for a declaration like ``en-US``."""
-    return F.lower(F.regexp_extract(F.coalesce(tag.cast("string"), F.lit("")), r"^\s*([A-Za-z]{2,3})\b", 1))
+    """``en`` for a declaration like ``en-US``, ``eng`` or ``English``."""
+    said = F.coalesce(tag.cast("string"), F.lit(""))
+    names = F.create_map(*(F.lit(x) for pair in TAG_NAMES.items() for x in pair))
+    return F.coalesce(F.try_element_at(names, F.lower(F.trim(said))),
+                      F.lower(F.regexp_extract(said, r"^\s*([A-Za-z]{2,3})\b", 1)))
 
 
 def count_trigrams(rows: DataFrame, languages: tuple[str, ...]) -> DataFrame:
@@ -77,6 +105,9 @@ def text_model(counts: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     found = counts.toPandas()
     grams = np.zeros((len(languages), BASE, BASE, BASE))
     grams.reshape(len(languages), -1)[found["language"], found["gram"]] = found["n"]
+    for own, name in zip(grams.reshape(len(languages), -1), languages):
+        for seed in _trigrams(SEEDS.get(name, "")):
+            own += np.bincount(seed, minlength=BASE ** 3)
     single = grams.sum((1, 2)) + 0.5
     pairs = grams.sum(1)
     pairs = (pairs + 10 * (single / single.sum(-1, keepdims=True))[:, None]) / (pairs.sum(-1, keepdims=True) + 10)
@@ -98,8 +129,8 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
 
     Missing evidence (a null, an unknown declaration, an absent column) is
     neutral. A text without Latin letters has null as ``language`` and
-    confidence 0, as has every text when no row declares a known language. Ties
-    go to the language listed first. ``letters`` is the number of letters.
+    confidence 0. Ties go to the language listed first. ``letters`` is the number
+    of letters.
     """
     def text(name: str | None) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit("")) if name else F.lit("")
@@ -155,7 +186,7 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
     best = F.array_max("total")
     odds = F.aggregate("total", F.lit(0.0), lambda s, x: s + F.exp(x - best))
     names = F.array(*map(F.lit, languages))
-    sure = (F.col("letters") > 0) & F.lit(bool(tags))
+    sure = F.col("letters") > 0
     return joined.select(
         F.col("id").alias(id_col),
         F.when(sure, F.get(names, (F.array_position("total", best) - 1).cast("int"))).alias("language"),

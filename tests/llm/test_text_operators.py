@@ -190,6 +190,16 @@ def test_language_of_texts_beats_wrong_declarations(spark):
     assert identify_languages(docs.limit(0), spark, "doc_id").count() == 0
 
 
+@pytest.mark.parametrize("names", [{}, {"en": "english", "de": "deu", "fr": "x-unknown", "es": "Spanish"}])
+def test_languages_are_known_without_usual_declarations(spark, names):
+    rng = random.Random(5)
+    rows = [(i, invented(rng, k), names.get(k), "s") for i, k in enumerate(list(WORDS) * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.language for r in identify_languages(docs, spark, "doc_id", "text", "lang", "source").collect()}
+    assert found == {i: k for i, k in enumerate(list(WORDS) * 10)}
+    assert keep_identified(docs, spark).count() == len(rows)
+
+
 def test_toxic_words_are_read_through_disguises(spark):
     rng = random.Random(6)
     # Made up: mild insults as stand-ins, spelt with look-alikes, gaps and stretched letters.
