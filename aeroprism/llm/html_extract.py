@@ -1,7 +1,8 @@
 """Main text of web pages.
 
 A page is cut into blocks. Areas that their element or class marks as menus,
-adverts, comments and the like are left out. Of the other blocks, the first pass
+adverts, comments and the like are left out, but a class never hides the only
+article. Of the other blocks, the first pass
 decides by link density, length and stop-word density; the second pass gives
 short undecided blocks the label of the nearest decided neighbour.
 """
@@ -31,7 +32,7 @@ UNSEEN = frozenset("""script style noscript template title textarea select optio
 audio video button""".split())
 # Elements that hold something other than the article.
 SIDE = frozenset("nav footer aside form dialog menu".split())
-# Words in class, id and role that mark such areas.
+# Words that mark such areas if a name in class, id or role has no others.
 SIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
 comments commentlist consent contentinfo cookie cookies copyright disclaimer disqus footer form gdpr hidden login
 masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo
@@ -60,24 +61,28 @@ class Block:
     text: str = ""
 
 
-def _marks(attributes: str) -> tuple[bool, bool]:
-    """Whether a tag's attributes mark a side area, and the main area."""
-    side = main = False
+def _marks(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether a tag's attributes hide it, name a side area, and name the main area."""
+    hidden = side = main = False
     for name, value in MARKS.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id", "role", "itemprop"):
-            words = set(re.split(r"[^a-z]+", value))
-            side |= bool(words & SIDE_NAMES)
+            names = (set(re.findall(r"[a-z]+", x)) for x in value.split())
+            side |= any(words and words <= SIDE_NAMES for words in names)
             main |= value in ("main", "articlebody")
         elif name == "style":
-            side |= "display:none" in value.replace(" ", "")
+            hidden |= "display:none" in value.replace(" ", "")
         else:
-            side |= value in ("", "true", "hidden")
-    return side, main
+            hidden |= value in ("", "true", "hidden")
+    return hidden, side, main
 
 
-def blocks(html: str) -> list[Block]:
-    """The visible blocks outside side areas, in page order."""
+def blocks(html: str, names_everywhere: bool = True) -> list[Block]:
+    """The visible blocks outside side areas, in page order.
+
+    Names mark side areas everywhere or only within the main area. They never
+    mark the main element or an article that isn't part of another.
+    """
     found: list[Block] = []
     stack: list[tuple[str, bool, bool]] = []  # name, in a side area, in the main area
     opened: dict[str, int] = {}
@@ -159,9 +164,11 @@ def blocks(html: str) -> list[Block]:
         if kind in CLOSED_BY_NEXT:
             close(kind, CLOSED_BY_NEXT[kind])
         side, main = area()
-        marked, center = _marks(attributes) if attributes.strip() else (False, False)
+        hidden, named, center = _marks(attributes) if attributes.strip() else (False, False, False)
+        if kind == "main" or kind == "article" and not opened.get("article"):
+            named = False
         if kind not in ("html", "body"):
-            side |= marked or kind in SIDE or kind == "header" and not main
+            side |= hidden or named and (names_everywhere or main) or kind in SIDE or kind == "header" and not main
         stack.append((kind, side, main or center or kind in ("article", "main")))
         opened[kind] = opened.get(kind, 0) + 1
         links += kind == "a"
@@ -189,6 +196,10 @@ def main_text(html: str | None) -> str:
     block of links says nothing about the blocks beside it.
     """
     found = blocks(html or "")
+    if not any(b.main and decide(b) for b in found):  # an area with a side name may hold the article
+        inner = blocks(html or "", names_everywhere=False)
+        if any(b.main and decide(b) for b in inner):
+            found = inner
     if any(b.main for b in found):
         found = [b for b in found if b.main]
     labels = [decide(b) for b in found]

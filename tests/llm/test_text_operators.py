@@ -129,6 +129,15 @@ def test_only_the_article_is_left():
     assert html_extract.main_text(PAGE) == f"Café & town\n{LONG}\nShort.\nMore bold text <b> a < b"
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="has-sidebar"><p>{}</p></main>', '<article class="comments-open"><p>{}</p></article>',
+    '<article class="notice"><p>{}</p></article>', '<div class="elementor-widget"><p>{}</p></div>',
+    '<div class="widget"><article><p>{}</p><div class="comments"><p>No.</p></div></article></div><div>Other</div>',
+    '<article><p>{}</p><div class="ad-banner">No.</div><article class="comment">No.</article></article>'])
+def test_names_never_hide_the_article(page):
+    assert html_extract.main_text(page.format(LONG)) == LONG
+
+
 def test_blocks_without_an_article_element_inherit_labels():
     page = f"<div>Top</div><div>{LONG}</div><div>Next.</div><div><a>Menu one</a></div><div><a>Menu two</a></div><div>Bye</div>"
     assert html_extract.main_text(page) == f"Top\n{LONG}\nNext."
