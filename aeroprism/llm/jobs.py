@@ -15,7 +15,7 @@ from aeroprism.llm.embedding_dedup import link_vectors
 from aeroprism.llm.html_extract import extract_main_text
 from aeroprism.llm.language_id import identify_languages
 from aeroprism.llm.line_dedup import drop_repeated_lines
-from aeroprism.llm.packing import pack_documents, text_cluster
+from aeroprism.llm.packing import pack_documents
 from aeroprism.llm.simhash import near_duplicates
 from aeroprism.llm.topk_search import top_inner_products
 from aeroprism.llm.toxicity import fit_toxicity, toxicity
@@ -51,15 +51,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
-    """Documents as byte sequences of 8,192 with an end mark after each."""
+def packed_documents(docs: DataFrame, spark: SparkSession) -> DataFrame:
+    """Documents as byte sequences of 8,192 with an end mark after each.
+
+    No sequence holds two near copies, whatever their case.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return pack_documents(docs, size, F.col("source"), text_cluster(F.col("text")))
+    rows = docs.select(F.struct("doc_id", "source", size.alias("size")).alias("doc"), F.lower("text").alias("text"))
+    grouped = near_duplicates(rows, spark, "doc").select("doc.*", "component_id")
+    return pack_documents(grouped, F.col("size"), F.col("source"), F.col("component_id"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every part of every document lies in the packed training sequences."""
-    return packed_documents(table(spark, folder, "documents"))
+    return packed_documents(table(spark, folder, "documents"), spark)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -61,11 +61,6 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, cap
     return bins, offsets
 
 
-def text_cluster(text: Column) -> Column:
-    """A number that texts share when they differ in case and blanks only."""
-    return F.xxhash64(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " "))
-
-
 def pack_documents(docs: DataFrame, length: Column, source: Column, cluster: Column,
                    id_col: str = "doc_id", capacity: int = 8192) -> DataFrame:
     """Where every part of every document goes.

@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place of every part of every document in the training sequences."""
-    return packed_documents(docs)
+    return packed_documents(docs, spark)
 
 
 STAGES = [

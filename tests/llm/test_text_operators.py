@@ -10,6 +10,7 @@ import tiktoken
 import xxhash
 
 from aeroprism.llm import byte_bpe, chat_format, html_extract, line_dedup, packing, simhash
+from aeroprism.llm.jobs import packed_documents
 from aeroprism.llm.language_id import identify_languages, keep_identified
 from aeroprism.llm.toxicity import decode, fit_toxicity, toxicity
 from pyspark.sql import functions as F
@@ -172,6 +173,15 @@ def test_packing_is_whole_and_without_conflicts(spark):
     assert packing.pack_documents(docs.limit(0), F.col("size"), F.col("source"), F.col("cluster")).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark):
+    rng = random.Random(7)
+    words = [rng.choice("abcdefgh") * 3 + str(rng.randrange(40)) for _ in range(600)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"]), " ".join(words).upper(), "alone"]
+    rows = [(i, t, "en", f"s{i}", None) for i, t in enumerate(texts)]
+    found = {r.doc_id: r.bin_id for r in packed_documents(spark.createDataFrame(rows, DOCS), spark).collect()}
+    assert len({found[i] for i in range(3)}) == 3 and found[3] in {found[i] for i in range(3)}
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     lengths, sources = np.array([70, 60, 50, 30]), np.array([0, 1, 2, 0])
     bins, offsets = packing.best_fit(lengths, sources, np.arange(4), 100)
