@@ -51,6 +51,8 @@ STEP = 1 << 20
 TEXT_WEIGHT = 0.2
 # Rows of a suffix or the corpus that weigh as much as what a host shows itself.
 PRIOR_ROWS = 5.0
+# How likely a text is in none of the languages, before it is read.
+OTHER = 0.01
 
 
 def _symbols() -> bytes:
@@ -121,6 +123,21 @@ def _logs(counts: list[Column], own: list[Column], prior: list[Column]) -> list[
     return [F.log((n - o + PRIOR_ROWS * p) / total) for n, o, p in zip(counts, own, prior)]
 
 
+def usual_fits(scored: DataFrame, tags: dict[str, tuple], languages: tuple[str, ...]) -> list[float | None]:
+    """Fit per letter below which a text is likelier in another language.
+
+    It lies halfway between how well texts of a language usually fit it and how
+    well they fit the next best one. A language that no matching text declares
+    has None, since its model is too rough to judge by.
+    """
+    ranked = F.sort_array("fit", asc=False)
+    plain = scored.where(F.col("guess").isNotNull() & F.col("declared").isin("", *languages))
+    middle = {r["guess"]: (r["own"] + r["next"]) / 2 for r in plain.groupBy("guess").agg(
+        F.percentile_approx(F.get(ranked, F.lit(0)) / F.col("letters"), 0.5).alias("own"),
+        F.percentile_approx(F.get(ranked, F.lit(min(1, len(languages) - 1))) / F.col("letters"), 0.5).alias("next")).collect()}
+    return [middle.get(k) if tags.get(name, [0] * len(languages))[k] else None for k, name in enumerate(languages)]
+
+
 def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_col: str = "text",
                        declared_col: str | None = None, host_col: str | None = None,
                        suffix_col: str | None = None,
@@ -129,8 +146,9 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
 
     Missing evidence (a null, an unknown declaration, an absent column) is
     neutral. A text without Latin letters has null as ``language`` and
-    confidence 0. Ties go to the language listed first. ``letters`` is the number
-    of letters.
+    confidence 0. A text that fits its best language much worse than others do has
+    null too, and as confidence what is left for that language. Ties go to the
+    language listed first. ``letters`` is the number of letters.
     """
     def text(name: str | None) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit("")) if name else F.lit("")
@@ -182,14 +200,20 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
                             ).otherwise(chance)
         said.append(chance)
     total = F.array(*(TEXT_WEIGHT * F.col("fit")[k] + prior[k] + said[k] for k in every))
-    joined = scored.join(priors, ["host", "suffix"]).select("id", "declared", "letters", total.alias("total"))
+    other = F.lit(float("-inf"))  # another language, with the other evidence of the best fitting one
+    for k, limit in enumerate(usual_fits(scored, tags, languages)):
+        if limit is not None:
+            other = F.when(F.col("guess") == k, TEXT_WEIGHT * limit * F.col("letters") + prior[k] + said[k]
+                           + float(np.log(OTHER))).otherwise(other)
+    joined = scored.join(priors, ["host", "suffix"]).select(
+        "id", "declared", "letters", total.alias("total"), other.alias("other"))
     best = F.array_max("total")
-    odds = F.aggregate("total", F.lit(0.0), lambda s, x: s + F.exp(x - best))
+    odds = F.aggregate("total", F.exp(F.col("other") - best), lambda s, x: s + F.exp(x - best))
     names = F.array(*map(F.lit, languages))
     sure = F.col("letters") > 0
     return joined.select(
         F.col("id").alias(id_col),
-        F.when(sure, F.get(names, (F.array_position("total", best) - 1).cast("int"))).alias("language"),
+        F.when(sure & (F.col("other") <= best), F.get(names, (F.array_position("total", best) - 1).cast("int"))).alias("language"),
         F.when(sure, 1 / odds).otherwise(0.0).alias("confidence"),
         F.when(F.col("declared") != "", F.col("declared")).alias("declared"), "letters")
 
@@ -200,7 +224,7 @@ def keep_identified(docs: DataFrame, spark: SparkSession, id_col: str = "doc_id"
     """``docs`` without those in no known language.
 
     A document goes if its text has no Latin letters or if no language reaches
-    ``min_confidence``. Rows that share an id stay if one of them may; rows
+    ``min_confidence``, as in texts of other languages. Rows that share an id stay if one of them may; rows
     without an id all stay.
     """
     found = identify_languages(docs, spark, id_col, text_col, declared_col, host_col)
