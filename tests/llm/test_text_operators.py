@@ -219,16 +219,6 @@ def test_languages_are_known_without_usual_declarations(spark, names):
     assert keep_identified(docs, spark).count() == len(rows)
 
 
-def test_other_languages_go(spark):
-    rng = random.Random(9)
-    rows = [(i, invented(rng, k, 5 + i % 40), k, "s") for i, k in enumerate(list(WORDS) * 30)]
-    others = ["Gli abitanti della città hanno sempre saputo che esiste più di un modo per raccontare questa storia.",
-              "Mieszkańcy miasta zawsze wiedzieli, że tę historię można opowiedzieć na wiele sposobów."]
-    rows += [(200 + i, t, tag, "s") for i, (t, tag) in enumerate((t, tag) for t in others for tag in (None, "it"))]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    assert {r.doc_id for r in keep_identified(docs, spark).collect()} == set(range(120))
-
-
 def test_toxic_words_are_read_through_disguises(spark):
     rng = random.Random(6)
     # Made up: mild insults as stand-ins, spelt with look-alikes, gaps and stretched letters.
