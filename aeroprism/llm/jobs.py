@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from aeroprism.llm.byte_bpe import decode_tokens, encode_texts
 from aeroprism.llm.chat_format import format_conversations, read_back
 from aeroprism.llm.embedding_dedup import link_vectors
+from aeroprism.llm.fill_middle import fill_in_middle, restored
 from aeroprism.llm.html_extract import extract_main_text
 from aeroprism.llm.language_id import identify_languages
 from aeroprism.llm.line_dedup import drop_repeated_lines
+from aeroprism.llm.maxent_lm import score_texts
 from aeroprism.llm.packing import pack_documents
 from aeroprism.llm.simhash import near_duplicates
 from aeroprism.llm.topk_search import top_inner_products
@@ -115,3 +117,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, spark)
+
+
+def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them is never learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    # Another fifth than the one held out of the toxicity labels.
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    keyed = docs.select(F.struct("doc_id", unseen.alias("held_out")).alias("doc"), "text")
+    return score_texts(keyed, ~F.col("doc.held_out"), spark, "doc").select("doc.*", "*").drop("doc")
