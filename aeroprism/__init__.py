@@ -14,4 +14,4 @@ Subpackages:
 * ``streaming`` - incremental scoring of newly delivered flight records.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -7,10 +7,10 @@ from aeroprism.functions.calendar import (
     month_name,
     season,
 )
-from aeroprism.functions.numeric import log_delay, threshold_label
+from aeroprism.functions.numeric import threshold_label
 from aeroprism.functions.text import normalize_name, same_value_flag
 
 __all__ = [
     "day_of_week", "flight_date", "is_weekend", "month_name", "season",
-    "log_delay", "threshold_label", "normalize_name", "same_value_flag",
+    "threshold_label", "normalize_name", "same_value_flag",
 ]

@@ -129,9 +129,3 @@ class MissingValueImputer:
         for c in medians:
             fills[c] = q[c].get(0.5)
         return MissingValueModel(self.preset, fills, null_counts)
-
-
-def process_missing_values(df: DataFrame, preset: str = "A"):
-    """(imputed frame, fitted model) for a cleaned flight frame."""
-    model = MissingValueImputer(preset).fit(df)
-    return model.transform(df), model

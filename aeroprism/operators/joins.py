@@ -19,18 +19,3 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """
     n = df.count()
     return F.broadcast(df) if n <= limit else df
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left join of a fact table to a dimension keyed uniquely by ``dim_key``.
-
-    Exact key match; null keys match nothing. The fact table keeps all rows
-    and is not shuffled while the dimension stays within the broadcast bound.
-    """
-    side = bounded_broadcast(dim, limit)
-    cond = fact[fact_key] == side[dim_key]
-    joined = fact.join(side, cond, "left")
-    if fact_key != dim_key:
-        return joined
-    return joined.drop(side[dim_key])

@@ -114,14 +114,3 @@ def column_quantiles(df: DataFrame, columns: list[str], probs=QUARTILES,
     for row in res.collect():
         out[row["column_name"]][row["p"]] = row["quantile"]
     return out
-
-
-def quantile_table(df: DataFrame, columns: list[str], probs=QUARTILES,
-                   names=("q25", "median", "q75"), **kwargs) -> DataFrame:
-    """(column_name, q25, median, q75) as a small DataFrame, one row per column."""
-    spark = df.sparkSession
-    q = column_quantiles(df, columns, probs, **kwargs)
-    schema = T.StructType([T.StructField("column_name", T.StringType())]
-                          + [T.StructField(n, T.DoubleType()) for n in names])
-    rows = [(c, *[q[c].get(float(p)) for p in probs]) for c in columns]
-    return spark.createDataFrame(rows, schema)

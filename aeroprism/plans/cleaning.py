@@ -19,8 +19,10 @@ from aeroprism.plans.common import (
     cleaned_flights,
     raw_tables,
 )
-from aeroprism.session import replace_output
+from aeroprism.session import lasting_path, stored_output
 from aeroprism.sources.sinks import export_csv
+from aeroprism.sources.tables import load_raw_tables, read_table
+from aeroprism.streaming.ingest import ingested_flights, start_ingest
 
 
 def project_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,19 +66,38 @@ def enrich_geodata(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_cleaned_flights(spark: SparkSession, folder: str, output: str | None = None,
                           csv_output: str | None = None) -> DataFrame:
-    """Run the cleaning job, write the cleaned table (replacing earlier output)
-    and return it read back. ``csv_output`` adds a headed delimited-text copy."""
-    df = cleaned_flights(spark, folder)
+    """The cleaned table, written and read back. ``csv_output`` adds a headed
+    delimited-text copy.
+
+    Without ``output`` it has its place among the stored outputs and is written
+    only if the input has changed; ``output`` is written anew every time."""
     if output is None:
-        written = replace_output(df, spark, folder, "cleaned_flights")
+        written = stored_output(spark, folder, "cleaned_flights", lambda: cleaned_flights(spark, folder))
     else:
-        df.write.mode("overwrite").parquet(output)
+        cleaned_flights(spark, folder).write.mode("overwrite").parquet(output)
         written = spark.read.parquet(output)
     if csv_output:
         export_csv(written, csv_output)
     return written
 
 
+def clean_text_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The cleaning job from text files to a text file: ``<folder>/<table>.csv`` in,
+    ``output`` out (replacing earlier contents), read back with its types."""
+    t = load_raw_tables(spark, folder, "csv")
+    cleaned = ops.clean_flights(t.flights, t.carriers, t.airports, t.alpha_codes, t.numeric_codes)
+    export_csv(cleaned, output)
+    return read_table(spark, output, cleaned.schema, fmt="csv")
+
+
+def ingest_flight_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the flight records that have landed since the last run to the lasting
+    cleaned table, each id once, and return that table."""
+    table = lasting_path(spark, folder, "flight_feed")
+    start_ingest(spark, f"{folder.rstrip('/')}/flight_records.parquet", raw_tables(spark, folder), table).awaitTermination()
+    return ingested_flights(spark, table)
+
+
 def sorted_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
     """The first cleaned flights by record id."""
     return cleaned_flights(spark, folder).orderBy(schemas.ID).limit(rows)

@@ -35,6 +35,11 @@ def calibration_curve(spark: SparkSession, folder: str) -> DataFrame:
     return m.calibration_curve(stored_scored_rows(spark, folder), GROUP)
 
 
+def decision_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every possible decision threshold of each stored model, the best by F1 marked."""
+    return m.decision_thresholds(stored_scored_rows(spark, folder), GROUP)
+
+
 def score_report(spark: SparkSession, folder: str) -> DataFrame:
     """All metrics of each stored model in one long table, scores read once."""
     scored = stored_scored_rows(spark, folder).persist()
@@ -113,3 +118,15 @@ WITH {SCORED_CTE}
 SELECT model_name, CAST(greatest(ceil(CAST(probability AS DECIMAL(20, 10)) * 10) - 1, 0) AS INTEGER) AS bin,
        count(*) AS flights, avg(probability) AS mean_probability, avg(label) AS fraction_positive
 FROM scored GROUP BY ALL"""
+
+DECISION_THRESHOLDS_SQL = f"""
+WITH {SCORED_CTE},
+g AS (SELECT model_name, probability, count(*) AS n, sum(label) AS pos FROM scored GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER w AS flagged, sum(pos) OVER w AS hits, sum(pos) OVER (PARTITION BY model_name) AS every
+      FROM g WINDOW w AS (PARTITION BY model_name ORDER BY probability DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT model_name, probability AS threshold, CAST(flagged AS BIGINT) AS flagged, CAST(hits AS BIGINT) AS true_positives,
+       hits / flagged AS precision, CASE WHEN every > 0 THEN hits / every END AS recall,
+       2 * hits / (flagged + every) AS f1_score,
+       row_number() OVER (PARTITION BY model_name ORDER BY hits / (flagged + every) DESC, probability DESC) = 1 AS is_best
+FROM c"""

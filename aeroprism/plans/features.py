@@ -4,18 +4,22 @@ date features, encoding and the model-ready feature table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeroprism import schemas
+from aeroprism.functions.calendar import flight_date
 from aeroprism.operators import airports as ap
 from aeroprism.operators.airlines import airline_stats as airline_stats_op
 from aeroprism.operators.airlines import with_airline_names
+from aeroprism.operators.cleaning import airport_code_mapping, lookup_airport_names, resolve_code_conflicts
 from aeroprism.operators.dates import add_date_features
 from aeroprism.operators.encoding import OneHotVocabulary
 from aeroprism.operators.features import FeaturePreparation
+from aeroprism.operators.history import prior_rates
 from aeroprism.operators.impute import MissingValueImputer
 from aeroprism.plans.cleaning import write_cleaned_flights
-from aeroprism.plans.common import CLEANED_CTE, FILLS_CTE, IMPUTED_CTE, cleaned_flights, raw_tables
-from aeroprism.session import named_path, persist, replace_output
+from aeroprism.plans.common import CLEANED_CTE, CODE_MAPPING_CTE, FILLS_CTE, IMPUTED_CTE, cleaned_flights, raw_tables
+from aeroprism.session import named_path, persist, scratch_path, stored_output
 
 
 def _imputed(spark, folder):
@@ -54,9 +58,7 @@ def fit_clusters(spark: SparkSession, folder: str, k: int = 100, seed: int = 42)
 
 def airport_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """100 k-means centres over the airport points, saved for reuse."""
-    centres, points = fit_clusters(spark, folder)
-    table = ap.cluster_table(spark, centres, points)
-    return replace_output(table, spark, folder, "airport_centres")
+    return stored_output(spark, folder, "airport_centres", lambda: ap.cluster_table(spark, *fit_clusters(spark, folder)))
 
 
 def route_distance_km(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +85,23 @@ def airline_stats(spark: SparkSession, folder: str) -> DataFrame:
     return with_airline_names(airline_stats_op(t.flights), t.carriers)
 
 
+def prior_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation rates of each flight's airline and origin, from records loaded before its day.
+
+    One row per record id; a flight's own label never counts."""
+    t = raw_tables(spark, folder)
+    resolved = resolve_code_conflicts(airport_code_mapping(t.airports, t.alpha_codes, t.numeric_codes))
+    once = t.flights.select(schemas.ID, "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", schemas.LABEL,
+                            flight_date("MONTH", "DAY").alias("day"),
+                            F.to_date("loaded_at").alias("loaded")).dropDuplicates([schemas.ID])
+    named = persist(lookup_airport_names(once, resolved).select(
+        schemas.ID, "AIRLINE", F.col("ORIGIN_AIRPORT_NORMALIZED").alias("origin"), schemas.LABEL, "day", "loaded"),
+        spark, "flights-once")
+    rated = prior_rates(named, "AIRLINE", "day", "loaded", schemas.LABEL, "airline")
+    return prior_rates(rated, "origin", "day", "loaded", schemas.LABEL, "origin").select(
+        schemas.ID, "airline_prior_flights", "airline_prior_rate", "origin_prior_flights", "origin_prior_rate")
+
+
 def date_features(spark: SparkSession, folder: str) -> DataFrame:
     """YEAR, weekday, season and weekend flag of every flight."""
     t = raw_tables(spark, folder)
@@ -104,13 +123,16 @@ def build_feature_table(spark: SparkSession, folder: str, state_path: str | None
                         output: str | None = None) -> DataFrame:
     """Whole preprocessing job (preset A): fit all state on the written cleaned
     table, save it, and write the encoded feature table with the label."""
-    cleaned = write_cleaned_flights(spark, folder)
-    model = FeaturePreparation("A").fit(cleaned)
-    model.save(spark, state_path or named_path(spark, folder, "feature_state"))
-    table = model.encode(model.transform(cleaned))
-    if output is None:
-        return replace_output(table, spark, folder, "feature_table")
-    table.write.mode("overwrite").parquet(output)
+    def table() -> DataFrame:
+        cleaned = write_cleaned_flights(spark, folder)
+        model = FeaturePreparation("A").fit(cleaned)
+        model.save(spark, state_path or named_path(spark, folder, "feature_state"))
+        return model.encode(model.transform(cleaned))
+
+    if output is None and state_path is None:
+        return stored_output(spark, folder, "feature_table", table)
+    output = output or scratch_path(spark, "feature_table")
+    table().write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -164,3 +186,17 @@ SELECT record_id, MONTH, DAY, 2020 AS YEAR,
        CAST(CASE WHEN isodow(make_date(2020, MONTH, DAY)) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS IS_WEEKEND
 FROM flight_records"""
 
+
+PRIOR_CANCELLATION_RATES_SQL = f"""
+WITH {CODE_MAPPING_CTE},
+once AS (SELECT DISTINCT record_id, AIRLINE, airport_name AS origin, Flight_Status AS label, loaded_at,
+                CAST(make_date(2020, MONTH, DAY) AS TIMESTAMP) AS midnight
+         FROM flight_records LEFT JOIN resolved_codes ON ORIGIN_AIRPORT = code)
+SELECT f.record_id,
+       count(h.record_id) FILTER (h.AIRLINE = f.AIRLINE) AS airline_prior_flights,
+       avg(CAST(h.label = 1 AS INTEGER)) FILTER (h.AIRLINE = f.AIRLINE) AS airline_prior_rate,
+       count(h.record_id) FILTER (h.origin = f.origin) AS origin_prior_flights,
+       avg(CAST(h.label = 1 AS INTEGER)) FILTER (h.origin = f.origin) AS origin_prior_rate
+FROM once f LEFT JOIN once h
+  ON h.record_id <> f.record_id AND h.loaded_at < f.midnight AND (h.AIRLINE = f.AIRLINE OR h.origin = f.origin)
+GROUP BY f.record_id"""

@@ -18,22 +18,23 @@ from aeroprism.operators import metrics as mt
 from aeroprism.operators import sampling as sm
 from aeroprism.operators import training as tr
 from aeroprism.operators.features import FeatureModel, FeaturePreparation
-from aeroprism.plans.cleaning import write_cleaned_flights
-from aeroprism.plans.common import cleaned_flights
+from aeroprism.plans.cleaning import clean_flights
 from aeroprism.plans.features import build_feature_table
+from aeroprism.plans.sampling import SEED, TEST_SIZE, split_flights
 from aeroprism.session import (
     input_version,
     named_path,
     path_exists,
     persist,
-    replace_output,
-    scratch_path,
+    stored_output,
 )
 
-TEST_SIZE, VALIDATION_SIZE, SEED = 0.2, 0.1, 42
+VALIDATION_SIZE = 0.1
 PART = "_part"
 # Labelled rows that one classifier is fitted and validated on, at most (in expectation).
 TRAINING_ROWS = 2_000_000
+# First and last test month of each fold of the backtest.
+BACKTEST_FOLDS = ((4, 6), (7, 9), (10, 12))
 
 
 @dataclass
@@ -93,8 +94,8 @@ def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None,
     return fit, model_path, scored, parts
 
 
-def _training_place(spark: SparkSession, folder: str, version: str, preset: str = "A") -> str:
-    return named_path(spark, folder, f"training-{version}" + ("" if preset == "A" else f"-{preset}"))
+def _training_place(spark: SparkSession, folder: str, preset: str = "A") -> str:
+    return named_path(spark, folder, "training" + ("" if preset == "A" else f"-{preset}"))
 
 
 def training_run(spark: SparkSession, folder: str, preset: str = "A") -> TrainingRun:
@@ -106,10 +107,8 @@ def training_run(spark: SparkSession, folder: str, preset: str = "A") -> Trainin
     key = (spark.sparkContext.applicationId, folder, version, "weighted", preset)
     if key in _RUNS:
         return _RUNS[key]
-    work = _training_place(spark, folder, version, preset)
-    cleaned = write_cleaned_flights(spark, folder, output=f"{work}/cleaned")
-    split = persist(sm.stratified_split(cleaned, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
-                    spark, "cleaned_split")
+    work = _training_place(spark, folder, preset)
+    split = split_flights(spark, folder)
     train_clean = split.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT)
     prep = FeaturePreparation(preset).fit(train_clean)
     state_path = f"{work}/preparation"
@@ -134,18 +133,18 @@ def resampled_run(spark: SparkSession, folder: str, sampler: str = "random",
     key = (spark.sparkContext.applicationId, folder, input_version(spark, folder), "resampled", sampler, leak_free)
     if key in _RUNS:
         return _RUNS[key]
-    work = scratch_path(spark, "resampled")
+    work = named_path(spark, folder, f"resampled-{sampler}" + ("-leak-free" if leak_free else ""))
     if leak_free:
-        encoded = build_feature_table_leak_free(spark, folder, state_path=f"{work}/preparation")
+        state_path = f"{work}/preparation"
+        encoded = build_feature_table_leak_free(spark, folder, state_path)
     else:
-        table = build_feature_table(spark, folder, state_path=f"{work}/preparation",
-                                    output=f"{work}/feature_table")
+        table = build_feature_table(spark, folder)
+        state_path = named_path(spark, folder, "feature_state")
         encoded = persist(sm.stratified_split(table, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
                           spark, "resampled_split")
     cols = [c for c in encoded.columns if c not in (schemas.ID, schemas.LABEL, sm.SPLIT, "DATE")]
     fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=sampler)
-    run = TrainingRun(work, None, cols, encoded, fit, model_path, f"{work}/preparation", scored,
-                      parts)
+    run = TrainingRun(work, None, cols, encoded, fit, model_path, state_path, scored, parts)
     _RUNS[key] = run
     return run
 
@@ -154,9 +153,7 @@ def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
     """Preset A feature table, the 80/20 split, and the train rows balanced by
     synthetic minority rows between each row and its five nearest minority
     neighbours (unscaled features, as the model sees them)."""
-    work = scratch_path(spark, "smote")
-    table = build_feature_table(spark, folder, state_path=f"{work}/preparation",
-                                output=f"{work}/feature_table")
+    table = build_feature_table(spark, folder)
     split = sm.stratified_split(table, schemas.LABEL, schemas.ID, TEST_SIZE, SEED)
     train = persist(split.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT), spark, "smote_train")
     cols = [c for c in table.columns if c not in (schemas.ID, schemas.LABEL)]
@@ -168,12 +165,9 @@ def build_feature_table_leak_free(spark: SparkSession, folder: str, state_path:
     """Preset B: split the cleaned rows first, fit imputation (without the
     leaky columns) and all feature state on train rows only, keep DATE and
     DISTANCE, and encode both splits with the same vocabulary."""
-    work = scratch_path(spark, "leak_free")
-    cleaned = write_cleaned_flights(spark, folder, output=f"{work}/cleaned")
-    split = persist(sm.stratified_split(cleaned, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
-                    spark, "leak_free_split")
+    split = split_flights(spark, folder)
     prep = FeaturePreparation("B").fit(split.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT))
-    prep.save(spark, state_path or f"{work}/preparation")
+    prep.save(spark, state_path or named_path(spark, folder, "leak_free_state"))
     featured = prep.transform(split)
     encoded = prep.encode(featured, carry=("DATE", sm.SPLIT))
     return persist(encoded, spark, "leak_free_features")
@@ -230,7 +224,7 @@ def save_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Save the classifier and its preparation state, reload both and score
     the test rows with the model in memory and the reloaded one."""
     run = training_run(spark, folder)
-    target = scratch_path(spark, "saved_classifier")
+    target = named_path(spark, folder, "saved_classifier")
     run.fit.model.write().overwrite().save(f"{target}/classifier")
     run.features.save(spark, f"{target}/preparation")
     reloaded = GBTClassificationModel.load(f"{target}/classifier")
@@ -249,15 +243,44 @@ def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Load the saved preparation state and classifier, score every cleaned
     flight row and write the scores. Only where no session has trained on these
     files yet, the training job runs first."""
-    work = _training_place(spark, folder, input_version(spark, folder))
+    work = _training_place(spark, folder)
     if not path_exists(spark, f"{work}/classifier/metadata/_SUCCESS"):
         training_run(spark, folder)
-    state = FeatureModel.load(spark, f"{work}/preparation")
-    model = GBTClassificationModel.load(f"{work}/classifier")
-    cleaned = cleaned_flights(spark, folder)
-    encoded = state.encode(state.transform(cleaned), label=None)
-    scores = tr.predict(model, encoded, state.feature_columns(), [schemas.ID])
-    return replace_output(scores, spark, folder, "scored_flights")
+
+    def scores() -> DataFrame:
+        state = FeatureModel.load(spark, f"{work}/preparation")
+        model = GBTClassificationModel.load(f"{work}/classifier")
+        encoded = state.encode(state.transform(clean_flights(spark, folder)), label=None)
+        return tr.predict(model, encoded, state.feature_columns(), [schemas.ID])
+
+    return stored_output(spark, folder, "scored_flights", scores)
+
+
+def backtest_model(spark: SparkSession, folder: str, folds: tuple = BACKTEST_FOLDS) -> DataFrame:
+    """Train on all months before a quarter and test on it, for each quarter but the first.
+
+    Whatever is fitted (fill values, centres, tiers, airline rates, vocabulary,
+    class weights, trees) comes from the fold's train rows. Each fold's scored test
+    rows, its state and its classifier stay in a folder of their own."""
+    cleaned, rows = clean_flights(spark, folder), []
+    for fold, (first, last) in enumerate(folds, 1):
+        work = named_path(spark, folder, f"backtest-{fold}")
+        part = F.when(F.col("MONTH") < first, "train").otherwise("test")
+        own = cleaned.where((F.col("MONTH") <= last) & F.col(schemas.LABEL).isNotNull()).withColumn(sm.SPLIT, part)
+        prep = FeaturePreparation("B").fit(own.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT))
+        prep.save(spark, f"{work}/preparation")
+        encoded = persist(prep.encode(prep.transform(own), carry=(sm.SPLIT,)), spark, "encoded")
+        scored = _fit_and_score(spark, work, encoded, prep.feature_columns(), resample=None)[2]
+        test = scored.where(F.col(sm.SPLIT) == "test")
+        test.write.mode("overwrite").parquet(f"{work}/scored_test_rows")
+        label = F.col(schemas.LABEL)
+        counts = scored.agg(F.count_if(F.col(sm.SPLIT) == "train"), F.count_if(F.col(sm.SPLIT) == "test"),
+                            F.count_if((F.col(sm.SPLIT) == "test") & (label == 1))).first()
+        grouped = test.select(F.lit("all").alias("g"), label.alias(mt.LABEL), "probability")
+        auc, precision = mt.roc_auc(grouped, "g").first(), mt.average_precision(grouped, "g").first()
+        rows.append((fold, first, last, *counts, auc and auc["roc_auc"], precision and precision["average_precision"]))
+    return spark.createDataFrame(rows, "fold int, first_test_month int, last_test_month int, train_flights bigint, "
+                                       "test_flights bigint, test_cancelled bigint, roc_auc double, average_precision double")
 
 
 def train_resampled_model(spark: SparkSession, folder: str, sampler: str = "random",

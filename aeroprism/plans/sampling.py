@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroprism import schemas
 from aeroprism.operators import sampling as sm
+from aeroprism.plans.cleaning import clean_flights
 from aeroprism.plans.common import flights
-from aeroprism.session import replace_output
+from aeroprism.session import stored_output
 
 TEST_SIZE, SEED = 0.2, 42
 
 
 def split_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled flight rows with their split, written so later jobs reuse them."""
-    rows = flights(spark, folder).select(schemas.ID, schemas.LABEL, "MONTH", "DAY")
-    split = sm.stratified_split(rows, schemas.LABEL, schemas.ID, TEST_SIZE, SEED)
-    return replace_output(split, spark, folder, "split_assignment")
+    """Labelled flight rows with their split, written once and reused by later jobs."""
+    def split() -> DataFrame:
+        rows = flights(spark, folder).select(schemas.ID, schemas.LABEL, "MONTH", "DAY")
+        return sm.stratified_split(rows, schemas.LABEL, schemas.ID, TEST_SIZE, SEED)
+
+    return stored_output(spark, folder, "split_assignment", split)
+
+
+def split_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned flights with the same split, written once for all training jobs."""
+    return stored_output(spark, folder, "split_flights", lambda: sm.stratified_split(
+        clean_flights(spark, folder), schemas.LABEL, schemas.ID, TEST_SIZE, SEED))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from aeroprism import __version__
 
 # Settings that suit large fact tables: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed shuffle partitions.
@@ -87,6 +90,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
 def input_version(spark: SparkSession, folder: str) -> str:
     """A short name for the present state of a folder's files.
 
@@ -100,19 +108,37 @@ def input_version(spark: SparkSession, folder: str) -> str:
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
+def lasting_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the output ``name`` lies that grows with the files of ``folder``."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/outputs/{source}/{name}"
+
+
 def named_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the output ``name`` of jobs over ``folder`` lies, in any session.
+    """Where the output ``name`` of jobs over the present files of ``folder`` lies, in any session.
 
     With ``spark.checkpoint.dir`` set, the place outlives the session, so later
-    ones find what earlier ones saved.
+    ones find what earlier ones saved. When the files or the library's version
+    change, so does the place.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/outputs/{source}/{name}"
+    return lasting_path(spark, folder, f"{__version__}-{input_version(spark, folder)}/{name}")
 
 
-def replace_output(df, spark: SparkSession, folder: str, name: str):
-    """Write a job's output to its named place, replace the earlier one, read it back."""
-    path = named_path(spark, folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def stored_output(spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The output ``name`` of jobs over ``folder``, made only if its present files have none yet.
+
+    No job changes a written table, so results that were returned earlier stay
+    readable. Every attempt writes to a folder of its own, and only finished ones
+    count; where two sessions wrote at once, all readers take the same one.
+    """
+    place = named_path(spark, folder, name)
+
+    def finished() -> list[str]:
+        files, where = _file_system(spark, place)
+        found = [f.getPath().toString() for f in files.listStatus(where)] if files.exists(where) else []
+        return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
+
+    if not finished():
+        make().write.parquet(f"{place}/{uuid.uuid4().hex[:12]}")
+    return spark.read.parquet(finished()[0])

@@ -1,4 +1,4 @@
-"""Readers with declared schemas, table writers and delimited-text export."""
+"""Readers with declared schemas, and delimited-text export."""
 
 from aeroprism.sources.tables import (
     RawTables,
@@ -6,14 +6,15 @@ from aeroprism.sources.tables import (
     read_airport_master,
     read_carriers,
     read_code_list,
+    read_delimited,
     read_flight_records,
     read_flight_scores,
     read_table,
 )
-from aeroprism.sources.sinks import export_csv, read_written, write_table
+from aeroprism.sources.sinks import export_csv
 
 __all__ = [
     "RawTables", "load_raw_tables", "read_airport_master", "read_carriers",
     "read_code_list", "read_flight_records", "read_flight_scores", "read_table",
-    "export_csv", "read_written", "write_table",
+    "export_csv", "read_delimited",
 ]

@@ -1,27 +1,18 @@
-"""Writers: Parquet tables between stages, delimited text for export."""
+"""Delimited-text export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing any earlier output at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+from pyspark.sql import DataFrame
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Delimited-text export with a header row; values are written untrimmed."""
+    """Delimited text with a header row in a folder of part files, replacing earlier output.
+
+    Values are written untrimmed, with quotes doubled. A null is nothing between
+    two delimiters, an empty text a pair of quotes, so that
+    :func:`aeroprism.sources.tables.read_delimited` can tell them apart.
+    """
     (df.write.mode("overwrite")
-       .option("header", "true")
-       .option("ignoreLeadingWhiteSpace", "false")
-       .option("ignoreTrailingWhiteSpace", "false")
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+       .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
        .csv(path))

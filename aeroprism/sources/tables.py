@@ -8,6 +8,7 @@ text so that they match the codes written in the flight feed.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +18,34 @@ from pyspark.sql import types as T
 from aeroprism import schemas
 
 
+def read_delimited(spark: SparkSession, path: str) -> DataFrame:
+    """Delimited text with a header row, every column as text, values unchanged.
+
+    Nothing between two delimiters is null, a pair of quotes an empty text.
+    Quoted values may hold delimiters, doubled quotes and line breaks, so a file
+    is read by one task; large tables should come in many files.
+    """
+    empty = uuid.uuid4().hex  # what stands for an empty text until it is put back; no value equals it
+    raw = spark.read.options(header="true", multiLine="true", escape='"', emptyValue=empty, inferSchema="false",
+                             ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
+    columns = {c: F.col(f"`{c}`") for c in raw.columns}
+    return raw.select(*(F.when(v != empty, v).when(v == empty, "").alias(c) for c, v in columns.items()))
+
+
+def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    return read_delimited(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               required: list[str] | None = None, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> DataFrame:
+               required: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` and return the declared columns with the declared types.
 
     ``required`` lists the columns that must exist (default: all declared);
     declared but optional columns that are absent come back as nulls. Extra
     columns in the file are dropped. For ``fmt='csv'`` the header row names
-    the columns and no type is inferred.
+    the columns; a text that isn't a value of the declared type is an error.
     """
-    options = dict(options or {})
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        options.setdefault("header", "true")
-        options.setdefault("inferSchema", "false")
-        options.setdefault("ignoreLeadingWhiteSpace", "false")
-        options.setdefault("ignoreTrailingWhiteSpace", "false")
-    raw = reader.options(**options).load(path)
+    raw = _read(spark, path, fmt)
     required = list(required) if required is not None else schema.fieldNames()
     present = set(raw.columns)
     missing = [c for c in required if c not in present]
@@ -68,11 +79,11 @@ def read_code_list(spark, path, code_col: str = "code", name_col: str = "descrip
     """A two-column code list as (code string, description string).
 
     Integral codes are written in plain decimal; any other type is cast to text.
+    In text files the first two columns count, whatever their headers.
     """
-    if fmt == "csv":
-        raw = spark.read.options(header="true", inferSchema="false").csv(path)
-    else:
-        raw = spark.read.format(fmt).load(path)
+    raw = _read(spark, path, fmt)
+    if fmt == "csv" and len(raw.columns) > 1:
+        code_col, name_col = raw.columns[:2]
     missing = [c for c in (code_col, name_col) if c not in raw.columns]
     if missing:
         raise ValueError(f"{path}: required columns missing: {missing}")
@@ -97,13 +108,13 @@ class RawTables:
     numeric_codes: DataFrame
 
 
-def load_raw_tables(spark: SparkSession, folder: str) -> RawTables:
-    """Read ``<folder>/<table>.parquet`` for the five raw flight tables."""
+def load_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTables:
+    """Read ``<folder>/<table>.<fmt>`` for the five raw flight tables."""
     base = folder.rstrip("/")
     return RawTables(
-        flights=read_flight_records(spark, f"{base}/flight_records.parquet"),
-        carriers=read_carriers(spark, f"{base}/carriers.parquet"),
-        airports=read_airport_master(spark, f"{base}/airport_master.parquet"),
-        alpha_codes=read_code_list(spark, f"{base}/alpha_codes.parquet"),
-        numeric_codes=read_code_list(spark, f"{base}/numeric_codes.parquet"),
+        flights=read_flight_records(spark, f"{base}/flight_records.{fmt}", fmt),
+        carriers=read_carriers(spark, f"{base}/carriers.{fmt}", fmt),
+        airports=read_airport_master(spark, f"{base}/airport_master.{fmt}", fmt),
+        alpha_codes=read_code_list(spark, f"{base}/alpha_codes.{fmt}", fmt=fmt),
+        numeric_codes=read_code_list(spark, f"{base}/numeric_codes.{fmt}", fmt=fmt),
     )

@@ -12,6 +12,7 @@ from aeroprism.operators.diagnostics import REQUIRED_FEATURES, feature_checks
 from aeroprism.operators.encoding import OneHotVocabulary
 from aeroprism.operators.features import FeatureModel
 from aeroprism.plans import features as fe
+from aeroprism.plans.cleaning import clean_flights
 from aeroprism.session import named_path
 from aeroprism.sources.tables import read_flight_records
 
@@ -88,7 +89,7 @@ def test_feature_checks_report_each_fault(spark):
 
 def test_feature_table_is_rebuilt_by_its_saved_state(spark, small_dir):
     table = fe.build_feature_table(spark, small_dir)
-    cleaned = spark.read.parquet(named_path(spark, small_dir, "cleaned_flights"))
+    cleaned = clean_flights(spark, small_dir)
     state = FeatureModel.load(spark, named_path(spark, small_dir, "feature_state"))
     again = state.encode(state.transform(cleaned))
     assert table.columns == [schemas.ID, *state.feature_columns(), schemas.LABEL]

@@ -45,16 +45,13 @@ def test_curve_ends_at_the_metrics_of_the_scored_rows(spark, small_dir):
 
 def test_curve_probabilities_match_model(spark, small_dir):
     run = md.training_run(spark, small_dir)
-    rows = run.encoded.limit(300)
-    trees = tr.tree_nodes(spark, run.fit.model, f"{run.work}/check_model")
-    arrays = tr.tree_arrays(trees)
-    pdf = rows.select(*[F.col(c).cast("double") for c in run.feature_cols]).toPandas()
-    x = pdf.to_numpy(dtype=float)
-    margin = sum(w * tr._evaluate(a, x) for a, w in zip(arrays, run.fit.model.treeWeights))
-    mine = 1 / (1 + np.exp(-2 * margin))
-    spark_p = [r.probability for r in
-               tr.predict(run.fit.model, rows, run.feature_cols, [schemas.ID]).collect()]
-    assert np.allclose(mine, spark_p, rtol=0, atol=1e-12)
+    rows = run.encoded.where(F.col(schemas.ID) % 10 == 0).withColumn(tr.LABEL, F.lit(1.0))
+    scores = tr.leaf_scores(spark, run.fit.model, f"{run.work}/check_model")
+    packed = tr.round_scores(tr.assemble(rows, run.feature_cols, [tr.LABEL]), run.fit.model, scores, "all")
+    last = packed.where(F.col("round") == len(run.fit.model.trees)).collect()
+    mine = np.sort(np.concatenate([np.frombuffer(r.positives) for r in last]))
+    expected = np.sort([r.probability for r in tr.predict(run.fit.model, rows, run.feature_cols, [schemas.ID]).collect()])
+    assert len(mine) > 100 and np.allclose(mine, expected, rtol=0, atol=1e-12)
 
 
 def test_train_classifier_laws(spark, small_dir):

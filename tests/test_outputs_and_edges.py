@@ -10,8 +10,8 @@ from aeroprism.functions.geo import geodesic_km
 from aeroprism.operators import metrics
 from aeroprism.operators.encoding import OneHotVocabulary
 from aeroprism.operators.quantiles import column_quantiles
-from aeroprism.plans import cleaning
-from aeroprism.session import input_version, named_path
+from aeroprism.plans import cleaning, diagnostics, features, sampling
+from aeroprism.session import input_version
 
 
 def scored(spark, rows):
@@ -53,13 +53,22 @@ def test_quantiles_narrow_until_few_values_are_left(spark):
     assert column_quantiles(rows, ["x"], distinct_limit=2, buckets=3)["x"] == {0.25: 2499.5, 0.5: 4999.0, 0.75: 7498.5}
 
 
-def test_cleaning_replaces_its_earlier_output(spark, small_dir):
-    first = cleaning.clean_flights(spark, small_dir)
-    files = set(first.inputFiles())
-    second = cleaning.clean_flights(spark, small_dir)
-    place = named_path(spark, small_dir, "cleaned_flights").removeprefix("file:")
-    written = {f for f in os.listdir(place) if f.startswith("part-")}
-    assert written == {os.path.basename(f) for f in second.inputFiles()} and not files & set(second.inputFiles())
+def test_later_jobs_reuse_tables_and_leave_them_readable(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        shutil.copy(os.path.join(small_dir, name), tmp_path)
+    folder = str(tmp_path)
+    cleaned, split = cleaning.clean_flights(spark, folder), sampling.stratified_split(spark, folder)
+    features.build_feature_table(spark, folder)
+    diagnostics.split_overlap(spark, folder).collect()
+    assert cleaned.count() == split.count() == spark.read.parquet(f"{folder}/flight_records.parquet").count()
+    assert cleaning.clean_flights(spark, folder).inputFiles() == cleaned.inputFiles()
+    assert sampling.split_assignment(spark, folder).inputFiles() == split.inputFiles()
+    key = ["record_id", "split"]
+    assert sampling.split_flights(spark, folder).select(key).exceptAll(split.select(key)).isEmpty()
+    # A changed input gives a new table; the old one can still be read.
+    rows = spark.read.parquet(f"{folder}/flight_records.parquet").limit(10).toPandas()
+    rows.to_parquet(f"{folder}/flight_records.parquet", coerce_timestamps="us")
+    assert cleaning.clean_flights(spark, folder).count() == 10 and cleaned.count() > 10
 
 
 def test_version_follows_the_files(spark, small_dir, tmp_path):
