@@ -38,6 +38,10 @@ comments commentlist consent contentinfo cookie cookies copyright disclaimer dis
 masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo
 promotion recommended related replies reply respond search share sharebar sharing sidebar signup social sponsor
 sponsored subscribe toolbar widget""".split())
+# Words that say nothing beside them, as in post-comments or share-buttons.
+NEUTRAL = frozenset("""area article bar block box button buttons container content entry inner items links list outer page
+post posts section site wrap wrapper""".split())
+HEADINGS = tuple(f"h{i}" for i in range(1, 7))
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot
 th thead tr ul""".split())
@@ -50,6 +54,8 @@ REST = re.compile(r"""(?:"[^"]*"|'[^']*'|[^>"'])*+>""")
 MARKS = re.compile(r"""\b(class|id|role|itemprop|aria-hidden|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 
 LINKED = 0.4
+# Within the article, links among other words are text.
+ALL_LINKED = 0.8
 LONG, STOPS = 70, 0.1
 
 
@@ -57,7 +63,9 @@ LONG, STOPS = 70, 0.1
 class Block:
     main: bool
     parts: list[str] = field(default_factory=list)
+    heading: bool = False
     linked: int = 0
+    links: set[int] = field(default_factory=set)
     text: str = ""
 
 
@@ -68,7 +76,7 @@ def _marks(attributes: str) -> tuple[bool, bool, bool]:
         name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id", "role", "itemprop"):
             names = (set(re.findall(r"[a-z]+", x)) for x in value.split())
-            side |= any(words and words <= SIDE_NAMES for words in names)
+            side |= any(words & SIDE_NAMES and words <= SIDE_NAMES | NEUTRAL for words in names)
             main |= value in ("main", "articlebody")
         elif name == "style":
             hidden |= "display:none" in value.replace(" ", "")
@@ -86,7 +94,7 @@ def blocks(html: str, names_everywhere: bool = True) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, bool, bool]] = []  # name, in a side area, in the main area
     opened: dict[str, int] = {}
-    links, quotes, at, end = 0, True, 0, len(html)
+    links, seen_links, quotes, at, end = 0, 0, True, 0, len(html)
 
     def area() -> tuple[bool, bool]:
         return stack[-1][1:] if stack else (False, False)
@@ -111,11 +119,12 @@ def blocks(html: str, names_everywhere: bool = True) -> list[Block]:
         side, main = area()
         if text and not side:
             if not found or fresh[0]:
-                found.append(Block(main))
+                found.append(Block(main, heading=any(opened.get(h) for h in HEADINGS)))
                 fresh[0] = False
             found[-1].parts.append(text)
             if links:
                 found[-1].linked += len(text.strip())
+                found[-1].links.add(seen_links)
 
     fresh = [True]
     while at < end:
@@ -172,28 +181,38 @@ def blocks(html: str, names_everywhere: bool = True) -> list[Block]:
         stack.append((kind, side, main or center or kind in ("article", "main")))
         opened[kind] = opened.get(kind, 0) + 1
         links += kind == "a"
+        seen_links += kind == "a"
     for block in found:
         block.text = " ".join(unescape("".join(block.parts)).split())
     return [b for b in found if b.text]
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: article text, boilerplate, or None for undecided."""
-    if block.linked > LINKED * len(block.text):
-        return False
+def fluent(block: Block) -> bool:
+    """Whether the text has the stop words of running text in a known language."""
+    words = re.findall(r"\w+", block.text.lower())
+    return sum(w in STOP_WORDS for w in words) >= STOPS * len(words)
+
+
+def decide(block: Block, foreign: bool = False) -> bool | None:
+    """First pass: article text, boilerplate, or None for undecided.
+
+    Stop words count outside the article, unless the page is in an unknown language.
+    """
+    if block.linked > (ALL_LINKED if block.main else LINKED) * len(block.text):
+        return None if block.main and (block.heading or len(block.links) < 2) else False
     if len(block.text) < LONG:
         return None
-    words = re.findall(r"\w+", block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words)
-    return True if block.main or stops >= STOPS * len(words) else None
+    return True if block.main or foreign or fluent(block) else None
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if there is none.
 
     Where the page marks an article or main area, other areas don't count.
-    Undecided blocks with no decided neighbour are text. Within the article, a
-    block of links says nothing about the blocks beside it.
+    Undecided blocks with no decided neighbour are text. Within the article,
+    headings and single linked lines are text, runs of links are not, and they say
+    nothing about the blocks beside them. A page is in an unknown language if most of
+    its long texts lack the stop words.
     """
     found = blocks(html or "")
     if not any(b.main and decide(b) for b in found):  # an area with a side name may hold the article
@@ -202,7 +221,13 @@ def main_text(html: str | None) -> str:
             found = inner
     if any(b.main for b in found):
         found = [b for b in found if b.main]
-    labels = [decide(b) for b in found]
+    long = [b for b in found if len(b.text) >= LONG and b.linked <= LINKED * len(b.text)]
+    foreign = sum(len(b.text) * (-1 if fluent(b) else 1) for b in long) > 0
+    labels = [decide(b, foreign) for b in found]
+    links = [b.main and not b.heading and b.linked > ALL_LINKED * len(b.text) for b in found]
+    for i, link in enumerate(links):  # lines of links in a row
+        if link and (links[i - 1:i] == [True] or links[i + 1:i + 2] == [True]):
+            labels[i] = False
     decided = [i for i, x in enumerate(labels) if x or x is False and not found[i].main]
     kept, k = [], 0
     for i, (block, label) in enumerate(zip(found, labels)):

@@ -49,6 +49,10 @@ BASE = 64
 STEP = 1 << 20
 # Neighbouring characters repeat each other's evidence; this is its share.
 TEXT_WEIGHT = 0.2
+# A text fits no known language if its letters are this much less likely than those of texts
+# in it, in standard deviations and at least in nats. Short texts get the second more, over
+# the root of their letters.
+UNFIT, UNFIT_LEAST, UNFIT_SHORT = 12.0, 1.3, 6.0
 # Rows of a suffix or the corpus that weigh as much as what a host shows itself.
 PRIOR_ROWS = 5.0
 
@@ -100,19 +104,48 @@ def count_trigrams(rows: DataFrame, languages: tuple[str, ...]) -> DataFrame:
             .groupBy("language", "gram").agg(F.sum("n").alias("n")))
 
 
-def text_model(counts: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
-    """Log-probabilities of each third character, one column per language."""
+def text_fit(model: np.ndarray, text: str) -> tuple[np.ndarray, int]:
+    """Log-likelihood of a text in each language, and its letters."""
+    total, letters = np.zeros(model.shape[1]), 0
+    for grams in _trigrams(text):
+        total += model[grams].sum(axis=0, dtype=np.float64)
+        letters += int(np.count_nonzero(grams % BASE))
+    return total, letters
+
+
+def seed_fits(counts: np.ndarray, languages: tuple[str, ...]) -> list[float]:
+    """How likely a letter in the second half of each built-in text is after the corpus and the first."""
+    halves = {name: (text[:len(text) // 2], text[len(text) // 2:]) for name, text in SEEDS.items()}
+    model, fits = text_model(with_seeds(counts, languages, {name: first for name, (first, _) in halves.items()})), []
+    for k, name in enumerate(languages):
+        total, letters = text_fit(model, halves.get(name, ("", ""))[1])
+        fits.append(float(total[k]) / letters if letters else 0.0)
+    return fits
+
+
+def gram_counts(counts: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     found = counts.toPandas()
-    grams = np.zeros((len(languages), BASE, BASE, BASE))
-    grams.reshape(len(languages), -1)[found["language"], found["gram"]] = found["n"]
-    for own, name in zip(grams.reshape(len(languages), -1), languages):
-        for seed in _trigrams(SEEDS.get(name, "")):
+    grams = np.zeros((len(languages), BASE ** 3))
+    grams[found["language"], found["gram"]] = found["n"]
+    return grams
+
+
+def with_seeds(counts: np.ndarray, languages: tuple[str, ...], seeds: dict[str, str]) -> np.ndarray:
+    counts = counts.copy()
+    for own, name in zip(counts, languages):
+        for seed in _trigrams(seeds.get(name, "")):
             own += np.bincount(seed, minlength=BASE ** 3)
+    return counts
+
+
+def text_model(counts: np.ndarray) -> np.ndarray:
+    """Log-probabilities of each third character, one column per language."""
+    grams = counts.reshape(-1, BASE, BASE, BASE)
     single = grams.sum((1, 2)) + 0.5
     pairs = grams.sum(1)
     pairs = (pairs + 10 * (single / single.sum(-1, keepdims=True))[:, None]) / (pairs.sum(-1, keepdims=True) + 10)
     full = (grams + 5 * pairs[:, None]) / (grams.sum(-1, keepdims=True) + 5)
-    return np.ascontiguousarray(np.log(full).reshape(len(languages), -1).T.astype(np.float32))
+    return np.ascontiguousarray(np.log(full).reshape(len(counts), -1).T.astype(np.float32))
 
 
 def _logs(counts: list[Column], own: list[Column], prior: list[Column]) -> list[Column]:
@@ -129,7 +162,10 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
 
     Missing evidence (a null, an unknown declaration, an absent column) is
     neutral. A text without Latin letters has null as ``language`` and
-    confidence 0. Ties go to the language listed first. ``letters`` is the number
+    confidence 0. One whose letters fit none of the languages is ``other``, with
+    confidence 0; how well a text must fit is learned from those whose declared
+    language agrees with their letters, so a language that none declares has no
+    such limit. Ties go to the language listed first. ``letters`` is the number
     of letters.
     """
     def text(name: str | None) -> Column:
@@ -138,7 +174,8 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
     declared = language_of_tag(F.col(declared_col)) if declared_col else F.lit("")
     base = rows.select(F.col(id_col).alias("id"), text(text_col).alias("text"), declared.alias("declared"),
                        F.lower(text(host_col)).alias("host"), F.lower(text(suffix_col)).alias("suffix"))
-    model = spark.sparkContext.broadcast(text_model(count_trigrams(base, languages), languages))
+    counts = gram_counts(count_trigrams(base, languages), languages)
+    model = spark.sparkContext.broadcast(text_model(with_seeds(counts, languages, SEEDS)))
     schema = base.select("id", "declared", "host", "suffix", F.lit(0).cast("long").alias("letters"),
                          F.array(F.lit(0.0)).alias("fit")).schema
 
@@ -146,10 +183,7 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
         table = model.value
 
         def row(key, content, tag, host, suffix):
-            total, seen = np.zeros(len(languages)), 0
-            for grams in _trigrams(content):
-                total += table[grams].sum(axis=0, dtype=np.float64)
-                seen += int(np.count_nonzero(grams % BASE))
+            total, seen = text_fit(table, content)
             return key, tag, host, suffix, seen, total.tolist()
         return row
 
@@ -163,6 +197,15 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
     tags = {r[0]: r[1:] for r in scored.where(F.col("declared").isin(*languages)).groupBy("declared")
             .agg(*(F.coalesce(v, F.lit(0)) for v in votes)).collect()}
 
+    each = F.try_divide(F.array_max("fit"), F.col("letters"))
+    agreed = {r[0]: r[1:] for r in scored.where((F.col("letters") > 0) & (F.col("declared") == F.get(
+        F.array(*map(F.lit, languages)), F.col("guess").cast("int")))).groupBy("guess")
+        .agg(F.avg(each), F.coalesce(F.stddev(each), F.lit(0.0))).collect()}
+    # Texts like the built-in ones are known, too, however different the corpus is.
+    limits = [min(agreed[k][0] - max(UNFIT * agreed[k][1], UNFIT_LEAST), own) if k in agreed else -1e9
+              for k, own in enumerate(seed_fits(counts, languages))]
+    fits = each >= F.get(F.array(*map(F.lit, limits)), F.col("guess").cast("int")) - F.try_divide(F.lit(UNFIT_SHORT), F.sqrt("letters"))
+
     suffixes = scored.groupBy("suffix").agg(*(v.alias(f"s{k}") for k, v in enumerate(votes)))
     hosts = scored.groupBy("host", "suffix").agg(*(F.coalesce(v, F.lit(0)).alias(f"h{k}") for k, v in enumerate(votes)))
     below = sum(F.coalesce(f"s{k}", F.lit(0)) for k in every) + PRIOR_ROWS
@@ -182,15 +225,15 @@ def identify_languages(rows: DataFrame, spark: SparkSession, id_col: str, text_c
                             ).otherwise(chance)
         said.append(chance)
     total = F.array(*(TEXT_WEIGHT * F.col("fit")[k] + prior[k] + said[k] for k in every))
-    joined = scored.join(priors, ["host", "suffix"]).select("id", "declared", "letters", total.alias("total"))
+    joined = scored.join(priors, ["host", "suffix"]).select("id", "declared", "letters", total.alias("total"), fits.alias("fits"))
     best = F.array_max("total")
     odds = F.aggregate("total", F.lit(0.0), lambda s, x: s + F.exp(x - best))
     names = F.array(*map(F.lit, languages))
     sure = F.col("letters") > 0
     return joined.select(
         F.col("id").alias(id_col),
-        F.when(sure, F.get(names, (F.array_position("total", best) - 1).cast("int"))).alias("language"),
-        F.when(sure, 1 / odds).otherwise(0.0).alias("confidence"),
+        F.when(sure & ~F.col("fits"), "other").when(sure, F.get(names, (F.array_position("total", best) - 1).cast("int")))
+        .alias("language"), F.when(sure & F.col("fits"), 1 / odds).otherwise(0.0).alias("confidence"),
         F.when(F.col("declared") != "", F.col("declared")).alias("declared"), "letters")
 
 
@@ -199,7 +242,7 @@ def keep_identified(docs: DataFrame, spark: SparkSession, id_col: str = "doc_id"
                     min_confidence: float = 0.5) -> DataFrame:
     """``docs`` without those in no known language.
 
-    A document goes if its text has no Latin letters or if no language reaches
+    A document goes if its text has no Latin letters, fits none of the languages, or if none reaches
     ``min_confidence``. Rows that share an id stay if one of them may; rows
     without an id all stay.
     """

@@ -67,14 +67,17 @@ def drop_repeated_lines(docs: DataFrame, spark: SparkSession, id_col: str = "doc
         .groupBy(F.col("id").alias("drop_id"), F.col("row").alias("drop_row"))
         .agg(F.collect_set("pos").alias("drop_at")), spark, "dropped-lines")
 
-    rest = [F.col(f"d.`{c}`") for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
-    split = docs.select("*", lines.alias("all_lines_"), F.xxhash64(text).alias("row_hash_")).alias("d")
-    joined = split.join(dropped, (F.col(f"d.`{id_col}`") == F.col("drop_id"))
-                        & (F.col("row_hash_") == F.col("drop_row")), "left")
+    others = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
+    # Packed, so that no name of theirs meets one used here.
+    packed = F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)))
+    split = docs.select(packed.alias("others"), F.col(id_col).alias("id"), lines.alias("all_lines_"),
+                        F.xxhash64(text).alias("row_hash_"))
+    joined = split.join(dropped, (F.col("id") == F.col("drop_id")) & (F.col("row_hash_") == F.col("drop_row")), "left")
     every = F.sequence(F.lit(0), F.size("all_lines_") - 1)
     kept = F.when(F.col("drop_at").isNull(), F.array_join("all_lines_", "\n")).otherwise(
         F.array_join(F.transform(F.array_except(every, F.col("drop_at")),
                                  lambda i: F.get(F.col("all_lines_"), i)), "\n"))
-    return joined.select(
-        *rest, kept.alias(text_col), F.size("all_lines_").cast("long").alias("n_lines"),
-        F.coalesce(F.size("drop_at"), F.lit(0)).cast("long").alias("n_dropped"))
+    cleaned = joined.select("others", kept.alias("kept"), F.size("all_lines_").cast("long").alias("n_lines"),
+                            F.coalesce(F.size("drop_at"), F.lit(0)).cast("long").alias("n_dropped"))
+    rest = [F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(others)]
+    return cleaned.select(*rest, F.col("kept").alias(text_col), "n_lines", "n_dropped")

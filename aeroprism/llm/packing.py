@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroprism.session import persist
+
 SHARD_ITEMS = 16_384
 
 
@@ -62,21 +64,25 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, cap
 
 
 def pack_documents(docs: DataFrame, length: Column, source: Column, cluster: Column,
-                   id_col: str = "doc_id", capacity: int = 8192) -> DataFrame:
+                   id_col: str = "doc_id", capacity: int = 8192, per_source: int = 4) -> DataFrame:
     """Where every part of every document goes.
 
     Returns ``(bin_id, bin_offset, id_col, start, length)``: a document longer
     than ``capacity`` is cut into parts, each with its ``start``. No bin holds
-    two documents of one source or one cluster. A null length counts as 0, a
+    two documents of one cluster, or more than ``per_source`` of one source: each
+    source is dealt into so many parts, and no bin gets one part twice. A null length counts as 0, a
     null source or cluster conflicts with nothing. Repeated rows are packed each.
     """
     size = F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long")
-    row = F.monotonically_increasing_id()
+    # Numbered in the written table: a task that runs again can't change the numbers.
+    items = persist(docs.select(
+        F.col(id_col).alias("id"), size.alias("size"), F.xxhash64(source).alias("source"), source.isNull().alias("alone"),
+        F.xxhash64(cluster).alias("cluster"), cluster.isNull().alias("single"),
+        F.monotonically_increasing_id().alias("row")), docs.sparkSession, "items-to-pack")
     # A row without a source or cluster gets a code of its own.
-    items = docs.select(
-        F.col(id_col).alias("id"), size.alias("size"), row.alias("row"),
-        F.when(source.isNull(), -row - 1).otherwise(F.xxhash64(source)).alias("source"),
-        F.when(cluster.isNull(), -row - 1).otherwise(F.xxhash64(cluster)).alias("cluster"))
+    part_of_source = F.xxhash64("source", F.pmod(F.xxhash64("row"), F.lit(per_source)))
+    items = items.select("id", "size", "row", F.when(F.col("alone"), -F.col("row") - 1).otherwise(part_of_source).alias("source"),
+                         F.when(F.col("single"), -F.col("row") - 1).otherwise(F.col("cluster")).alias("cluster"))
     last = F.greatest(F.ceil(F.col("size") / capacity) - 1, F.lit(0)).cast("long")
     parts = items.select("id", "row", "source", "cluster", "size", F.explode(F.sequence(
         F.lit(0).cast("long"), last)).alias("part"))

@@ -158,16 +158,21 @@ def keep_one_per_group(docs: DataFrame, spark: SparkSession, id_col: str = "doc_
                        text_col: str = "text", words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one row left of each near-duplicate group.
 
-    The row with the smallest id stays; of several rows with that id, one.
-    Rows without an id can't be named as the one to keep, so they all stay.
+    The row with the smallest id stays; if several texts have that id, one of them,
+    and of equal rows one. Texts that share an id but aren't near copies all
+    stay. Rows without an id can't be named as the one to keep: they are compared
+    with none and all stay.
     """
-    found = near_duplicates(docs, spark, id_col, text_col, words, radius)
-    keepers = persist(found.where(F.col(id_col) == F.col("component_id"))
-                      .groupBy(F.col(id_col).alias("keep_id")).agg(F.count("*").alias("rows_")),
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
+    named = docs.where(F.col(id_col).isNotNull())
+    found = near_duplicates(named.select(key.alias("row"), text.alias("text")), spark, "row", "text", words, radius)
+    keepers = persist(found.where(F.col("row") == F.col("component_id"))
+                      .groupBy(F.col("row").alias("keep_row")).agg(F.count("*").alias("rows_")),
                       spark, "kept-documents")
-    once, often = keepers.where("rows_ = 1"), keepers.where("rows_ > 1")
-    kept = docs.join(once, docs[id_col] == once["keep_id"], "left_semi")
+    once, often = keepers.where("rows_ = 1").select("keep_row"), keepers.where("rows_ > 1").select("keep_row")
+    kept = named.join(once, key == F.col("keep_row"), "left_semi")
     if not often.isEmpty():
-        again = docs.join(often, docs[id_col] == often["keep_id"], "left_semi")
-        kept = kept.unionByName(again.dropDuplicates([id_col]))
+        again = named.join(often, key == F.col("keep_row"), "left_semi")
+        kept = kept.unionByName(again.dropDuplicates([id_col, text_col]))
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -38,7 +38,7 @@ SWAPPED, MASKED, STRETCHED, SILENT, BROKEN = 1.0, 3.0, 0.5, 1.0, 3.0
 BASE, ORDER = 27, 4
 STEP = 1 << 22
 MEMO_ENTRIES = 400_000
-SPACED = re.compile(r"(?<!\S)\S(?:\s{1,2}\S){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)\S(?:\s{1,2}\S){2,}(?!\S)")
 RUNS = re.compile(r"(.)\1*", re.S)
 OUTER = ".,;:!?\"'()[]{}«»“”„…-–—*#%&"
 # Rows that the classifier is fitted on, at most (in expectation).
@@ -149,7 +149,8 @@ class Restorer:
         bare = token.strip(OUTER).lower()
         if bare.isalpha() and bare.isascii() and not any(len(r) > 2 for r in self._long(bare)):
             return [bare]
-        if not any(c.isalpha() for c in token):
+        if not any(c.isalpha() for c in token) and (len(token) < 3 or token.isdigit()
+                                                    or not all(c in LOOKALIKES or c == "*" for c in token)):
             return []
         if bare.isalpha() and not any(c in LOOKALIKES for c in bare) and not self._long(bare):
             return [bare]
@@ -207,19 +208,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, spark: SparkSession, id_col
 
     split = F.pandas_udf(words, ArrayType(StringType()))
     # Copies of one text count once, so that they don't outweigh other texts.
-    rows = persist(docs.join(drawn, docs[id_col] == drawn["known_id"])
-                   .groupBy(F.coalesce(docs[text_col], F.lit("")).alias("text")).agg(F.max("label").alias("label"))
+    texts = docs.select(F.col(id_col).alias("text_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = persist(texts.join(drawn, F.col("text_id") == F.col("known_id")).groupBy("text").agg(F.max("label").alias("label"))
                    .select("label", split("text").alias("words")), spark, "training-words")
     ends = rows.agg(F.min("label"), F.max("label"), F.avg("label")).first()
     if ends[0] == ends[1]:
         return ToxicityModel(costs, {}, 20.0 if ends[1] else -20.0)
     vector = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=5.0, vocabSize=1 << 17)
-    try:
-        terms = vector.fit(rows)
-    except Exception as error:  # fewer than five texts share any word
-        if "vocabulary size should be > 0" not in str(error):
-            raise
-        terms = vector.setMinDF(1.0).fit(rows)
+    shared_words = rows.select(F.explode("words").alias("word")).groupBy("word").count()
+    most = shared_words.agg(F.max("count")).first()[0]
+    if most is None:  # no text has a word
+        return ToxicityModel(costs, {}, -20.0)
+    terms = vector.setMinDF(min(5.0, float(most))).fit(rows)
     # Both labels weigh the same, else one toxic word in a text seldom suffices.
     share = ends[2]
     weighted = terms.transform(rows).withColumn(

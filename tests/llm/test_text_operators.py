@@ -11,7 +11,7 @@ import xxhash
 
 from aeroprism.llm import byte_bpe, chat_format, html_extract, line_dedup, packing, simhash
 from aeroprism.llm.jobs import packed_documents
-from aeroprism.llm.language_id import identify_languages, keep_identified
+from aeroprism.llm.language_id import SEEDS, identify_languages, keep_identified
 from aeroprism.llm.toxicity import decode, fit_toxicity, toxicity
 from pyspark.sql import functions as F
 
@@ -39,6 +39,29 @@ def test_repeated_lines_go_except_in_the_largest_id(spark):
     assert line_dedup.drop_repeated_lines(docs_of(spark, ["a"]).limit(0), spark).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(8)
+    first, second = (" ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(40)) for _ in range(400)) for _ in range(2))
+    near = first + " more"
+    assert (fingerprint(first) ^ fingerprint(near)).bit_count() <= 2
+    rows = docs_of(spark, [first, near, second, near, None, None], [1, 1, 1, 2, None, None])
+    kept = sorted((r.doc_id or 0, r.text in (first, near), r.text == second) for r in simhash.keep_one_per_group(rows, spark).collect())
+    assert kept == [(0, False, False), (0, False, False), (1, False, True), (1, True, False)]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ("drop_at", "drop_id", "drop_row", "label", "id", "row", "all_lines_", "others", "a.b")
+    line = "a line that is long enough to count"
+    rows = docs_of(spark, [f"{line}\nx{i % 2}" for i in range(12)])
+    for name in names:
+        rows = rows.withColumn(name, F.lit(name))
+    found = line_dedup.drop_repeated_lines(rows, spark).collect()
+    assert all(r[n] == n for r in found for n in names) and sum(r.n_dropped for r in found) == 11
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int")
+    assert rows.select(toxicity(fit_toxicity(rows, labels, spark), spark, F.col("text"))).count() == 12
+    assert simhash.keep_one_per_group(rows, spark).columns == rows.columns
+
+
 def test_repeated_rows_are_one_document(spark):
     line = "a line that is long enough to count"
     found = line_dedup.drop_repeated_lines(docs_of(spark, [line, line, line, line], [1, 1, 1, 2]), spark)
@@ -127,7 +150,29 @@ PAGE = f"""<!doctype html><html><head><title>No</title><script>if (a<b) "</p>"</
 
 
 def test_only_the_article_is_left():
-    assert html_extract.main_text(PAGE) == f"Café & town\n{LONG}\nShort.\nMore bold text <b> a < b"
+    assert html_extract.main_text(PAGE) == f"Café & town\n{LONG}\nShort.\nMore bold text <b> a < b\nRead this other one"
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("", "")])
+def test_linked_headings_and_lines_stay_and_runs_of_links_go(start, end):
+    page = (f'{start}<h1><a href=x>Title</a></h1><p>{LONG}</p><h2><a href=y>Part</a></h2><p>{LONG}</p><p><a>Read the full report</a></p>'
+            f'<p>{LONG}</p><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul><p><a>More</a> | <a>Still more</a></p>{end}')
+    found = html_extract.main_text(page)
+    assert found == f"Title\n{LONG}\nPart\n{LONG}\nRead the full report\n{LONG}" if start else found.count(LONG) == 3
+
+
+@pytest.mark.parametrize("text", [
+    "Вчера вечером жители города собрались на берегу реки, чтобы обсудить новый мост и дорогу к старой мельнице.",
+    "Wczoraj wieczorem mieszkańcy miasta zebrali się nad rzeką, aby omówić nowy most oraz drogę do starego młyna."])
+def test_pages_in_unknown_languages_keep_their_text(text):
+    page = f"<div><a>Menu</a></div><div>{text}</div><div>{text}</div><div><a>One</a> <a>Two</a></div>"
+    assert html_extract.main_text(page) == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize("name", ["post-comments", "comment-list", "related-posts", "share-buttons", "comments"])
+def test_compound_names_mark_side_areas(name):
+    assert html_extract.main_text(f'<article><p>{LONG}</p><div class="{name}"><p>{LONG} No.</p></div></article>') == LONG
+    assert html_extract.main_text(f'<div class="{name}"><article><p>{LONG}</p></article></div>') == LONG
 
 
 @pytest.mark.parametrize("page", [
@@ -159,7 +204,7 @@ def test_packing_is_whole_and_without_conflicts(spark):
     rows = [(i, rng.randrange(250), rng.choice(["hot", "a", "b", "c", None]), rng.randrange(30)) for i in range(600)] + [
         (601, None, None, None), (1, 40, "a", 3), (None, 7, "b", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, size long, source string, cluster long")
-    found = packing.pack_documents(docs, F.col("size"), F.col("source"), F.col("cluster"), capacity=100).collect()
+    found = packing.pack_documents(docs, F.col("size"), F.col("source"), F.col("cluster"), capacity=100, per_source=2).collect()
     assert sum(r.length for r in found) == sum(r[1] or 0 for r in rows)
     source, bins = {r[0]: r[2:] for r in rows}, defaultdict(list)
     for r in found:
@@ -167,9 +212,9 @@ def test_packing_is_whole_and_without_conflicts(spark):
     for held in bins.values():
         ends = sorted((r.bin_offset, r.bin_offset + r.length) for r in held)
         assert ends[-1][1] <= 100 and all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
-        for k in (0, 1):
+        for k, most in ((0, 2), (1, 1)):
             marks = [source[r.doc_id][k] for r in held if r.doc_id != 1 and source[r.doc_id][k] is not None]
-            assert len(marks) == len(set(marks))
+            assert all(marks.count(m) <= most for m in marks)
     assert packing.pack_documents(docs.limit(0), F.col("size"), F.col("source"), F.col("cluster")).count() == 0
 
 
@@ -209,6 +254,22 @@ def test_language_of_texts_beats_wrong_declarations(spark):
     assert identify_languages(docs.limit(0), spark, "doc_id").count() == 0
 
 
+FOREIGN = [
+    "Wszyscy mieszkańcy miasta przyszli wieczorem nad rzekę, żeby zobaczyć nowy most, który zbudowano w zeszłym roku z pomocą sąsiadów.",
+    "Gli abitanti della città sono venuti la sera sulla riva del fiume per vedere il nuovo ponte che hanno costruito l'anno scorso."]
+
+
+def test_other_languages_are_told_and_leave(spark):
+    rng = random.Random(9)
+    rows = [(i, invented(rng, k), k, "s") for i, k in enumerate(list(WORDS) * 30)]
+    rows += [(900 + i, t, tag, "s") for i, (t, tag) in enumerate(zip(FOREIGN, ("pl", None)))] + [(950, "the old house of light", "en", "s")]
+    rows += [(960 + i, " ".join(t.split()[:60]), k, "s") for i, (k, t) in enumerate(SEEDS.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.language for r in identify_languages(docs, spark, "doc_id", "text", "lang", "source").collect()}
+    assert [found[900], found[901]] == ["other", "other"] and "other" not in {v for k, v in found.items() if k not in (900, 901)}
+    assert {r.doc_id for r in keep_identified(docs, spark).collect()} == {r[0] for r in rows} - {900, 901}
+
+
 @pytest.mark.parametrize("names", [{}, {"en": "english", "de": "deu", "fr": "x-unknown", "es": "Spanish"}])
 def test_languages_are_known_without_usual_declarations(spark, names):
     rng = random.Random(5)
@@ -224,14 +285,14 @@ def test_toxic_words_are_read_through_disguises(spark):
     # Made up: mild insults as stand-ins, spelt with look-alikes, gaps and stretched letters.
     insults = ["idiot", "moron", "stupid"]
     texts = [invented(rng, "en") + (f" {insults[i % 3]}" if i % 4 == 0 else "") + " " + invented(rng, "en") for i in range(240)]
-    hidden = ["1d10t", "m0r0n", "$tup1d", "i d i o t", "m.o.r.o.n", "stuuuupid", "ІDIOT"]
+    hidden = ["!d!0+", "1d10t", "m0r0n", "$tup1d", "i d i o t", "m.o.r.o.n", "stuuuupid", "ІDIOT"]
     docs = docs_of(spark, [*texts, *(f"{invented(rng, 'en')} {h} this" for h in hidden), None, "", "the 1 house 2"])
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)] + [(3, None), (None, 1)], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels, spark)
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity(model, spark, F.col("text")).alias("s")).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(240))
     assert [h for i, h in enumerate(hidden) if scores[240 + i] < 0.5] == []
-    assert all(scores[i] < 0.5 for i in range(247, 250))
+    assert all(scores[i] < 0.5 for i in range(248, 251))
     assert decode("1d10t", model.costs) == "idiot"
     empty = fit_toxicity(docs.limit(0), labels.limit(0), spark)
     assert docs.limit(0).select(toxicity(empty, spark, F.col("text"))).count() == 0
