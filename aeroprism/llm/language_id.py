@@ -114,12 +114,15 @@ def text_fit(model: np.ndarray, text: str) -> tuple[np.ndarray, int]:
 
 
 def seed_fits(counts: np.ndarray, languages: tuple[str, ...]) -> list[float]:
-    """How likely a letter in the second half of each built-in text is after the corpus and the first."""
+    """How likely a letter in the second half of each built-in text is after the corpus and the first.
+
+    What a short text like it may deviate is taken off.
+    """
     halves = {name: (text[:len(text) // 2], text[len(text) // 2:]) for name, text in SEEDS.items()}
     model, fits = text_model(with_seeds(counts, languages, {name: first for name, (first, _) in halves.items()})), []
     for k, name in enumerate(languages):
         total, letters = text_fit(model, halves.get(name, ("", ""))[1])
-        fits.append(float(total[k]) / letters if letters else 0.0)
+        fits.append(float(total[k]) / letters + UNFIT_SHORT / letters ** 0.5 if letters else 0.0)
     return fits
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aeroprism.llm import jobs
+from aeroprism.llm.language_id import SEEDS
 from tests.llm.test_text_operators import FOREIGN, WORDS, fingerprint, invented
 
 LINE = "a notice that many of the documents repeat word for word"
@@ -20,7 +21,8 @@ def corpus(tmp_path_factory, spark):
     toxic = [(200 + i, f"{invented(rng, 'en')} idiot {invented(rng, 'en')}", "en", "s0") for i in range(60)]
     copies = [(300 + i, *rows[4 * i + 1][1:3], "s1") for i in range(20)]
     foreign = [(400 + i, text, None, "s2") for i, text in enumerate(FOREIGN)]
-    docs = spark.createDataFrame([*rows, *toxic, *copies, *foreign, (500, None, None, None)],
+    prose = [(600 + i, text, k, "s2") for i, (k, text) in enumerate(SEEDS.items())]
+    docs = spark.createDataFrame([*rows, *toxic, *copies, *foreign, *prose, (500, None, None, None)],
                                  "doc_id long, text string, lang string, source string")
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     for name in ("label", "drop_at", "drop_id"):
@@ -28,7 +30,7 @@ def corpus(tmp_path_factory, spark):
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, 1, int(200 <= i < 260)) for i in range(260)], "doc_id long, quality int, toxic int").write.parquet(
         f"{folder}/labels.parquet")
-    return folder, {r[0]: r[1] for r in [*rows, *toxic, *copies, *foreign]} | {500: ""}
+    return folder, {r[0]: r[1] for r in [*rows, *toxic, *copies, *foreign, *prose]} | {500: ""}
 
 
 def test_pipeline_keeps_clean_documents_once(spark, corpus):
@@ -38,7 +40,7 @@ def test_pipeline_keeps_clean_documents_once(spark, corpus):
     assert kept & {*range(200, 260), *range(300, 320), 400, 401, 500} == set()
     near = {i: fingerprint(texts[i]) for i in range(200)}
     alone = {i for i in near if all((near[i] ^ near[j]).bit_count() > 6 for j in near if j != i)}
-    assert len(alone) > 150 and alone <= kept
+    assert len(alone) > 150 and alone | {600, 601, 602, 603} <= kept
     assert len(packed) == len({(r.doc_id, r.start) for r in packed})
 
 
