@@ -108,12 +108,12 @@ def nearest_centre(lat, lon, centres: list[tuple[int, float, float]]):
 
 
 def fit_airport_clusters(points: DataFrame, k: int = 100, seed: int = 42,
-                         max_iter: int = 100, polish_rounds: int = 200):
+                         max_iter: int = 100):
     """k-means centres over (latitude, longitude) points, renumbered by position.
 
     MLlib's KMeans gives the starting centres; Lloyd rounds then run to an
     exact fixed point, re-seeding any empty cluster at the point farthest
-    from its centre. Returns [(cluster_id, centre_lat, centre_lon)] ordered by
+    from its centre, as long as a point lies off its centre. Returns [(cluster_id, centre_lat, centre_lon)] ordered by
     (lat, lon), i.e. fitted state of k rows.
     """
     pts = points.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).persist()
@@ -123,7 +123,8 @@ def fit_airport_clusters(points: DataFrame, k: int = 100, seed: int = 42,
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
     while len(centres) < k:
         centres.append((len(centres), centres[-1][1], centres[-1][2]))
-    for _ in range(polish_rounds):
+    settled = False
+    while not settled:
         assigned = pts.withColumn("cid", nearest_centre("lat", "lon", centres))
         means = {r["cid"]: (r["mlat"], r["mlon"]) for r in assigned.groupBy("cid").agg(
             F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon")).collect()}
@@ -131,15 +132,15 @@ def fit_airport_clusters(points: DataFrame, k: int = 100, seed: int = 42,
         empty = [i for i, _, _ in centres if i not in means]
         for i, a, b in centres:
             new.append((i, *means[i]) if i in means else (i, a, b))
+        far = []
         if empty:
-            far = (pts.withColumn("d", _nearest("lat", "lon", centres)["d"])
+            far = (pts.withColumn("d", _nearest("lat", "lon", centres)["d"]).where("d > 0")
                       .orderBy(F.col("d").desc(), "lat", "lon").limit(len(empty)).collect())
             for idx, row in zip(empty, far):
                 new[idx] = (idx, row["lat"], row["lon"])
         moved = max(abs(a - c) + abs(b - d) for (_, a, b), (_, c, d) in zip(centres, new))
         centres = new
-        if moved <= 1e-12 and not empty:
-            break
+        settled = moved <= 1e-12 and not far
     pts.unpersist()
     ordered = sorted(((a, b) for _, a, b in centres))
     return [(i, a, b) for i, (a, b) in enumerate(ordered)]

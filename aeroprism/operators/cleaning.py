@@ -111,14 +111,52 @@ def enrich_geodata(flights: DataFrame, airports: DataFrame,
     return out.join(d, out[dest_key] == d["DEST_IATA_CODE"], "left")
 
 
+def traced_codes(airports: DataFrame, alpha_codes: DataFrame, numeric_codes: DataFrame) -> DataFrame:
+    """``(code, airport_code)`` for codes that the master list lacks but whose names lead to one airport.
+
+    The code lists' names count without a beginning like 'City, ST: '. A code whose
+    names fit no airport or several is left out.
+    """
+    lists = alpha_codes.select("code", "description").union(numeric_codes.select("code", "description"))
+    name = F.regexp_replace("description", r"^(?s:.+?), [A-Za-z]{2}: ", "")
+    named = lists.select("code", normalize_name(name).alias("airport_name")).where(F.col("airport_name").isNotNull())
+    known = airports.select(F.col("IATA_CODE").alias("airport_code"), normalize_name("AIRPORT").alias("airport_name"))
+    found = named.join(airports.select(F.col("IATA_CODE").alias("code")), "code", "left_anti").join(known, "airport_name")
+    return (found.groupBy("code").agg(F.countDistinct("airport_code").alias("n"), F.min("airport_code").alias("airport_code"))
+            .where("n = 1").drop("n"))
+
+
+def repair_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame,
+                 alpha_codes: DataFrame, numeric_codes: DataFrame) -> DataFrame:
+    """The cleaning plan with unknown airport codes traced back to their airports.
+
+    ``ORIGIN_AIRPORT_CODE`` and ``DESTINATION_AIRPORT_CODE`` keep the codes as delivered.
+    """
+    traced = bounded_broadcast(traced_codes(airports, alpha_codes, numeric_codes))
+    rows = project_flights(flights)
+    for role in ("ORIGIN", "DESTINATION"):
+        side = traced.select(F.col("code").alias(f"{role}_traced"), F.col("airport_code").alias(f"{role}_found"))
+        rows = rows.join(side, rows[f"{role}_AIRPORT"] == side[f"{role}_traced"], "left").withColumns({
+            f"{role}_delivered": F.col(f"{role}_AIRPORT"),
+            f"{role}_AIRPORT": F.coalesce(f"{role}_found", f"{role}_AIRPORT")})
+    out = _attach_names_and_places(rows, carriers, airports, alpha_codes, numeric_codes)
+    return out.withColumns({f"{role}_AIRPORT_CODE": F.col(f"{role}_delivered") for role in ("ORIGIN", "DESTINATION")}).select(
+        *CLEANED_COLUMNS)
+
+
 def clean_flights(flights: DataFrame, carriers: DataFrame, airports: DataFrame,
                   alpha_codes: DataFrame, numeric_codes: DataFrame) -> DataFrame:
     """Whole cleaning plan: project, airline names, code lookup, geodata."""
+    return _attach_names_and_places(project_flights(flights), carriers, airports, alpha_codes, numeric_codes).select(
+        *CLEANED_COLUMNS)
+
+
+def _attach_names_and_places(projected: DataFrame, carriers: DataFrame, airports: DataFrame,
+                             alpha_codes: DataFrame, numeric_codes: DataFrame) -> DataFrame:
     resolved = resolve_code_conflicts(
         airport_code_mapping(airports, alpha_codes, numeric_codes))
-    out = (project_flights(flights)
-           .transform(lambda df: join_airline_names(df, carriers))
-           .transform(add_role_codes)
-           .transform(lambda df: lookup_airport_names(df, resolved))
-           .transform(lambda df: enrich_geodata(df, airports)))
-    return out.select(*CLEANED_COLUMNS)
+    return (projected
+            .transform(lambda df: join_airline_names(df, carriers))
+            .transform(add_role_codes)
+            .transform(lambda df: lookup_airport_names(df, resolved))
+            .transform(lambda df: enrich_geodata(df, airports)))

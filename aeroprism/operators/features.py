@@ -12,7 +12,6 @@ files under one folder so a later run scores with exactly the same state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeroprism import schemas

@@ -16,6 +16,7 @@ from aeroprism.plans.common import (
     CODE_MAPPING_CTE,
     FILLS_CTE,
     IMPUTED_CTE,
+    WHITESPACE_CLASS_SQL,
     cleaned_flights,
     raw_tables,
 )
@@ -115,6 +116,14 @@ def clean_flights(spark: SparkSession, folder: str) -> DataFrame:
     return write_cleaned_flights(spark, folder)
 
 
+def repair_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned flights with numeric and other unknown airport codes traced back to
+    their airports, written as a table that can stand in for the cleaned one."""
+    t = raw_tables(spark, folder)
+    return stored_output(spark, folder, "repaired_flights", lambda: ops.repair_codes(
+        t.flights, t.carriers, t.airports, t.alpha_codes, t.numeric_codes))
+
+
 def _imputed(spark, folder, preset):
     cleaned = cleaned_flights(spark, folder)
     model = MissingValueImputer(preset).fit(cleaned)
@@ -202,6 +211,28 @@ LEFT JOIN airport_master ad ON f.DESTINATION_AIRPORT = ad.IATA_CODE"""
 
 CLEANED_FLIGHTS_SQL = f"WITH {CLEANED_CTE} SELECT * FROM cleaned"
 
+_REPAIRED_CTE = CLEANED_CTE.replace("FROM flight_records f", "FROM repaired f").replace(
+    "f.ORIGIN_AIRPORT AS ORIGIN_AIRPORT_CODE, f.DESTINATION_AIRPORT AS", "f.origin AS ORIGIN_AIRPORT_CODE, f.destination AS")
+
+REPAIRED_FLIGHTS_SQL = f"""
+WITH listed AS (
+    SELECT code, description FROM alpha_codes UNION ALL SELECT CAST(code AS VARCHAR), description FROM numeric_codes),
+names AS (
+    SELECT code, lower(regexp_replace(regexp_replace(description, '^(?s:.+?), [A-Za-z]{{2}}: ', ''),
+                                      '^{WHITESPACE_CLASS_SQL}+|{WHITESPACE_CLASS_SQL}+$', '', 'g')) AS name
+    FROM listed WHERE description IS NOT NULL AND code NOT IN (SELECT IATA_CODE FROM airport_master)),
+traced AS (
+    SELECT code, min(IATA_CODE) AS airport FROM names JOIN airport_master
+      ON name = lower(regexp_replace(AIRPORT, '^{WHITESPACE_CLASS_SQL}+|{WHITESPACE_CLASS_SQL}+$', '', 'g'))
+    GROUP BY code HAVING count(DISTINCT IATA_CODE) = 1),
+repaired AS (
+    SELECT f.* REPLACE (coalesce(o.airport, f.ORIGIN_AIRPORT) AS ORIGIN_AIRPORT,
+                        coalesce(d.airport, f.DESTINATION_AIRPORT) AS DESTINATION_AIRPORT),
+           f.ORIGIN_AIRPORT AS origin, f.DESTINATION_AIRPORT AS destination
+    FROM flight_records f LEFT JOIN traced o ON f.ORIGIN_AIRPORT = o.code LEFT JOIN traced d ON f.DESTINATION_AIRPORT = d.code),
+{_REPAIRED_CTE}
+SELECT * FROM cleaned"""
+
 IMPUTED_FLIGHTS_SQL = f"WITH {IMPUTED_CTE} SELECT * FROM imputed"
 
 IMPUTED_LEAK_FREE_SQL = f"""

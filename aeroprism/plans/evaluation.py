@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroprism.operators import metrics as m
 from aeroprism.plans.common import flights, stored_scores
+from aeroprism.session import stored_output
 
 GROUP = "model_name"
 
@@ -40,6 +41,11 @@ def decision_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return m.decision_thresholds(stored_scored_rows(spark, folder), GROUP)
 
 
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """What each stored model's probabilities are really worth, written so that later scores can be calibrated."""
+    return stored_output(spark, folder, "calibration", lambda: m.calibrated_scores(stored_scored_rows(spark, folder), GROUP))
+
+
 def score_report(spark: SparkSession, folder: str) -> DataFrame:
     """All metrics of each stored model in one long table, scores read once."""
     scored = stored_scored_rows(spark, folder).persist()

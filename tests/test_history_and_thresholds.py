@@ -53,6 +53,20 @@ def test_best_thresholds_of_small_examples(spark):
     assert sum(r.is_best for r in found.values()) == 2
 
 
+def test_calibration_never_falls_and_keeps_the_mean(spark, small_dir):
+    rows = [("a", 0.1, 0), ("a", 0.4, 0), ("a", 0.35, 1), ("a", 0.8, 1)]
+    found = {r.probability: r.calibrated_probability for r in metrics.calibrated_scores(scored(spark, rows), "g").collect()}
+    assert found == {0.1: 0, 0.35: 0.5, 0.4: 0.5, 0.8: 1}
+    table = evaluation.calibrate_scores(spark, small_dir).toPandas()
+    labels = evaluation.stored_scored_rows(spark, small_dir).toPandas()
+    assert len(table) == len(labels[["model_name", "probability"]].drop_duplicates())
+    joined = labels.merge(table, on=["model_name", "probability"])
+    for _, own in joined.sort_values("probability").groupby("model_name"):
+        assert (own.calibrated_probability.diff().fillna(0) >= 0).all()
+        blocks = own.groupby("calibrated_probability").label.mean()
+        assert blocks.values == pytest.approx(blocks.index.values)
+
+
 def test_thresholds_compare_exact_fractions(spark, monkeypatch):
     # F1 is 2 * 10**9 / (3 * 10**9 + 1) at 0.9 and 2 * (10**9 + 1) / (3 * 10**9 + 4) at 0.5:
     # the larger one wins although the two differ by less than a billionth.
