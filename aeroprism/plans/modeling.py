@@ -35,6 +35,8 @@ PART = "_part"
 TRAINING_ROWS = 2_000_000
 # First and last test month of each fold of the backtest.
 BACKTEST_FOLDS = ((4, 6), (7, 9), (10, 12))
+# Ways to make up for the rare label: two row weights and two samplers.
+BALANCING_METHODS = ("balanced", "combined", "oversampled", "smote")
 
 
 @dataclass
@@ -54,16 +56,16 @@ class TrainingRun:
 _RUNS: dict = {}
 
 
-def _labelled(df: DataFrame, weight: DataFrame | None) -> DataFrame:
+def _labelled(df: DataFrame, weight: DataFrame | None, column: str = "balanced_weight") -> DataFrame:
     out = df.withColumn(tr.LABEL, F.col(schemas.LABEL).cast("double"))
     if weight is None:
         return out.withColumn(tr.WEIGHT, F.lit(1.0))
-    return sm.with_weights(out, schemas.LABEL, weight, out=tr.WEIGHT)
+    return sm.with_weights(out, schemas.LABEL, weight, column, out=tr.WEIGHT)
 
 
-def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None,
+def _fit_and_score(spark, work, encoded, feature_cols, method: str = "balanced",
                    training_rows: int = TRAINING_ROWS):
-    """Carve validation from train, weight or oversample ('random' or 'smote'),
+    """Carve validation from train, balance the rest by one of ``BALANCING_METHODS``,
     fit, score all rows. A hash of the id draws about ``training_rows`` of the
     train rows, if there are more."""
     train = encoded.where(F.col(sm.SPLIT) == "train")
@@ -75,13 +77,15 @@ def _fit_and_score(spark, work, encoded, feature_cols, resample: str | None,
     parts = persist(parts, spark, "train_parts")
     fit_rows = parts.where(F.col(PART) == "fit").drop(PART)
     val_rows = _labelled(parts.where(F.col(PART) == "validation").drop(PART), None)
-    if resample == "smote":
+    if method == "smote":
         fit_rows = sm.smote_oversample(fit_rows, schemas.LABEL, schemas.ID, feature_cols,
                                        k=5, seed=SEED).drop("synthetic")
         fit_rows = _labelled(fit_rows, None)
-    elif resample == "random":
+    elif method == "oversampled":
         fit_rows = sm.random_oversample(fit_rows, schemas.LABEL, schemas.ID, SEED).drop("synthetic")
         fit_rows = _labelled(fit_rows, None)
+    elif method == "combined":
+        fit_rows = _labelled(fit_rows, sm.balanced_weights(parts, schemas.LABEL), "combined_weight")
     else:
         fit_rows = _labelled(fit_rows, sm.balanced_weights(fit_rows, schemas.LABEL))
     fit_rows = persist(fit_rows, spark, "fit_rows")
@@ -115,7 +119,7 @@ def training_run(spark: SparkSession, folder: str, preset: str = "A") -> Trainin
     prep.save(spark, state_path)
     encoded = persist(prep.encode(prep.transform(split), carry=(sm.SPLIT,)), spark, "encoded")
     cols = prep.feature_columns()
-    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=None)
+    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols)
     run = TrainingRun(work, prep, cols, encoded, fit, model_path, state_path, scored, parts, split)
     _RUNS[key] = run
     return run
@@ -143,7 +147,8 @@ def resampled_run(spark: SparkSession, folder: str, sampler: str = "random",
         encoded = persist(sm.stratified_split(table, schemas.LABEL, schemas.ID, TEST_SIZE, SEED),
                           spark, "resampled_split")
     cols = [c for c in encoded.columns if c not in (schemas.ID, schemas.LABEL, sm.SPLIT, "DATE")]
-    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, resample=sampler)
+    method = "smote" if sampler == "smote" else "oversampled"
+    fit, model_path, scored, parts = _fit_and_score(spark, work, encoded, cols, method)
     run = TrainingRun(work, None, cols, encoded, fit, model_path, state_path, scored, parts)
     _RUNS[key] = run
     return run
@@ -270,7 +275,7 @@ def backtest_model(spark: SparkSession, folder: str, folds: tuple = BACKTEST_FOL
         prep = FeaturePreparation("B").fit(own.where(F.col(sm.SPLIT) == "train").drop(sm.SPLIT))
         prep.save(spark, f"{work}/preparation")
         encoded = persist(prep.encode(prep.transform(own), carry=(sm.SPLIT,)), spark, "encoded")
-        scored = _fit_and_score(spark, work, encoded, prep.feature_columns(), resample=None)[2]
+        scored = _fit_and_score(spark, work, encoded, prep.feature_columns())[2]
         test = scored.where(F.col(sm.SPLIT) == "test")
         test.write.mode("overwrite").parquet(f"{work}/scored_test_rows")
         label = F.col(schemas.LABEL)
@@ -287,9 +292,13 @@ def train_resampled_model(spark: SparkSession, folder: str, sampler: str = "rand
                           leak_free: bool = False) -> DataFrame:
     """Oversampled training; evaluation on real train and test rows, then the
     test calibration curve. Options as in :func:`resampled_run`."""
-    run = resampled_run(spark, folder, sampler, leak_free)
-    base = _evaluation(spark, run.scored)
-    test = run.scored.where(F.col(sm.SPLIT) == "test").select(
+    return _with_calibration(spark, resampled_run(spark, folder, sampler, leak_free).scored)
+
+
+def _with_calibration(spark: SparkSession, scored: DataFrame) -> DataFrame:
+    """Evaluation rows of both splits, then the points of the test calibration curve."""
+    base = _evaluation(spark, scored)
+    test = scored.where(F.col(sm.SPLIT) == "test").select(
         F.col(sm.SPLIT).alias("split"), F.col(schemas.LABEL).alias(mt.LABEL), "probability")
     cal = mt.calibration_curve(test, "split").collect()
     rows = []
@@ -297,3 +306,22 @@ def train_resampled_model(spark: SparkSession, folder: str, sampler: str = "rand
         rows.append(("test", f"calibration_bin_{r['bin']}_score", None, r["mean_probability"]))
         rows.append(("test", f"calibration_bin_{r['bin']}_rate", None, r["fraction_positive"]))
     return base.unionByName(spark.createDataFrame(rows, base.schema))
+
+
+def train_leak_free_models(spark: SparkSession, folder: str, methods: tuple = BALANCING_METHODS) -> DataFrame:
+    """One classifier per balancing method on the same leak-free features, compared on the same real rows.
+
+    All fitted state comes from train rows, and only rows that are fitted on are
+    weighted or resampled. Each method's folder keeps its classifier, the
+    preparation state and the scored train and test rows."""
+    base = named_path(spark, folder, "leak_free_models")
+    encoded = build_feature_table_leak_free(spark, folder, f"{base}/preparation")
+    state, found = FeatureModel.load(spark, f"{base}/preparation"), None
+    for method in methods:
+        work = f"{base}/{method}"
+        state.save(spark, f"{work}/preparation")
+        scored = _fit_and_score(spark, work, encoded, state.feature_columns(), method)[2]
+        scored.write.mode("overwrite").parquet(f"{work}/scored_rows")
+        rows = _with_calibration(spark, scored).select(F.lit(method).alias("method"), "*")
+        found = rows if found is None else found.unionByName(rows)
+    return found

@@ -125,6 +125,13 @@ def named_path(spark: SparkSession, folder: str, name: str) -> str:
     return lasting_path(spark, folder, f"{__version__}-{input_version(spark, folder)}/{name}")
 
 
+def finished_outputs(spark: SparkSession, place: str) -> list[str]:
+    """The folders in ``place`` that hold a table written to its end, by name."""
+    files, where = _file_system(spark, place)
+    found = [f.getPath().toString() for f in files.listStatus(where)] if files.exists(where) else []
+    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
+
+
 def stored_output(spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The output ``name`` of jobs over ``folder``, made only if its present files have none yet.
 
@@ -133,12 +140,6 @@ def stored_output(spark: SparkSession, folder: str, name: str, make: Callable[[]
     count; where two sessions wrote at once, all readers take the same one.
     """
     place = named_path(spark, folder, name)
-
-    def finished() -> list[str]:
-        files, where = _file_system(spark, place)
-        found = [f.getPath().toString() for f in files.listStatus(where)] if files.exists(where) else []
-        return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
-
-    if not finished():
+    if not finished_outputs(spark, place):
         make().write.parquet(f"{place}/{uuid.uuid4().hex[:12]}")
-    return spark.read.parquet(finished()[0])
+    return spark.read.parquet(finished_outputs(spark, place)[0])

@@ -2,11 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from aeroprism import schemas
 from aeroprism.operators import training as tr
+from aeroprism.operators.features import FeatureModel
 from aeroprism.plans import modeling as md
+from aeroprism.session import named_path
 
 
 def test_patience_rule():
@@ -152,3 +155,20 @@ def test_smote_job_balances_train_rows(spark, small_dir):
     for c in feats:
         assert made[f"lo_{c}"] >= bounds[f"lo_{c}"] - 1e-9
         assert made[f"hi_{c}"] <= bounds[f"hi_{c}"] + 1e-9
+
+
+def test_leak_free_models_share_their_test_rows(spark, small_dir):
+    rows = md.train_leak_free_models(spark, small_dir, ("balanced", "combined")).collect()
+    by_method = {m: {(r["split"], r["metric"], r["class_label"]): r["value"] for r in rows if r["method"] == m}
+                 for m in ("balanced", "combined")}
+    assert len(rows) == sum(map(len, by_method.values()))
+    support = [{k: v for k, v in found.items() if k[1] == "support"} for found in by_method.values()]
+    assert support[0] == support[1] and support[0]
+    base = named_path(spark, small_dir, "leak_free_models")
+    for method, found in by_method.items():
+        state = FeatureModel.load(spark, f"{base}/{method}/preparation")
+        assert "DATE" not in state.feature_columns() and "DISTANCE" in state.feature_columns()
+        model = GBTClassificationModel.load(f"{base}/{method}/classifier")
+        assert model.numFeatures == len(state.feature_columns())
+        scored = spark.read.parquet(f"{base}/{method}/scored_rows")
+        assert scored.count() == sum(v for (_, m, c), v in found.items() if m == "support" and c in ("0", "1"))
