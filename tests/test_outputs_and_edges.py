@@ -1,6 +1,7 @@
 """Edge cases of metrics, distances and encodings, and where outputs lie."""
 import os
 import shutil
+import time
 
 import numpy as np
 import pytest
@@ -53,6 +54,14 @@ def test_quantiles_narrow_until_few_values_are_left(spark):
     assert column_quantiles(rows, ["x"], distinct_limit=2, buckets=3)["x"] == {0.25: 2499.5, 0.5: 4999.0, 0.75: 7498.5}
 
 
+def test_quantiles_of_many_distinct_values_are_quick(spark):
+    rows = spark.range(600_000).select(F.col("id").alias("x")).persist()
+    rows.count()
+    start = time.monotonic()
+    found = column_quantiles(rows, ["x"], distinct_limit=1000)["x"]
+    assert found == {0.25: 149999.75, 0.5: 299999.5, 0.75: 449999.25} and time.monotonic() - start < 30
+
+
 def test_later_jobs_reuse_tables_and_leave_them_readable(spark, small_dir, tmp_path):
     for name in os.listdir(small_dir):
         shutil.copy(os.path.join(small_dir, name), tmp_path)
