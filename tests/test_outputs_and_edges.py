@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeroprism.functions.geo import geodesic_km
 from aeroprism.operators import metrics
 from aeroprism.operators.encoding import OneHotVocabulary
+from aeroprism.operators.profile import drawable_values, sample_values
 from aeroprism.operators.quantiles import column_quantiles
 from aeroprism.plans import cleaning, diagnostics, features, sampling
 from aeroprism.session import input_version
@@ -62,6 +63,13 @@ def test_quantiles_of_many_distinct_values_are_quick(spark):
     assert found == {0.25: 149999.75, 0.5: 299999.5, 0.75: 449999.25} and time.monotonic() - start < 30
 
 
+def test_only_few_values_are_sorted_for_samples(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("record_id"), (F.col("id") % 3).alias("x"))
+    assert sum(found.count() for found in drawable_values(rows, "record_id", 5, 42)) < 100
+    same = rows.select(F.lit("a").alias("x"))
+    assert sample_values(same, None).first()["samples"] == ["a"] * 5
+
+
 def test_later_jobs_reuse_tables_and_leave_them_readable(spark, small_dir, tmp_path):
     for name in os.listdir(small_dir):
         shutil.copy(os.path.join(small_dir, name), tmp_path)
