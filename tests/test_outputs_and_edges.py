@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeroprism.functions.geo import geodesic_km
-from aeroprism.operators import metrics
+from aeroprism.operators import metrics, profile
 from aeroprism.operators.encoding import OneHotVocabulary
 from aeroprism.operators.profile import drawable_values, sample_values
 from aeroprism.operators.quantiles import column_quantiles
 from aeroprism.plans import cleaning, diagnostics, features, sampling
+from aeroprism.plans.profiling import quality_report
 from aeroprism.session import input_version
 
 
@@ -70,6 +71,13 @@ def test_only_few_values_are_sorted_for_samples(spark):
     assert sample_values(same, None).first()["samples"] == ["a"] * 5
 
 
+def test_report_summarises_numbers_once(spark, monkeypatch):
+    calls, own = [], profile.describe_numeric
+    monkeypatch.setattr(profile, "describe_numeric", lambda *a: calls.append(a) or own(*a))
+    quality_report(spark.range(10).select("id", (F.col("id") % 2).alias("odd")), label=None)
+    assert len(calls) == 1
+
+
 def test_later_jobs_reuse_tables_and_leave_them_readable(spark, small_dir, tmp_path):
     for name in os.listdir(small_dir):
         shutil.copy(os.path.join(small_dir, name), tmp_path)
