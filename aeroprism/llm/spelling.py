@@ -23,9 +23,11 @@ from aeroprism.session import persist
 
 # Words are runs of the Latin-1 letters' block; A-Z is lowered.
 LETTERS = rb"a-z\xc0-\xff"
-COUNTER_WORDS = 500_000
+COUNTER_WORDS = 200_000
 # Words in one index, about.
 INDEX_WORDS = 16_384
+# Words searched at once, at most.
+SEARCHED_WORDS = 2_048
 DELIMITER = 1
 
 
@@ -62,7 +64,8 @@ class Index:
         before = text[self.suffixes - 1]
         smaller = before[:, None] < np.arange(letters + 1, dtype=text.dtype)
         # below[i, c]: letters under c in front of the first i suffixes.
-        self.below = np.concatenate([np.zeros((1, letters + 1), np.int32), np.cumsum(smaller, axis=0, dtype=np.int32)])
+        self.below = np.zeros((len(text) + 1, letters + 1), np.int32)
+        np.cumsum(smaller, axis=0, out=self.below[1:])
 
     def extended(self, own: np.ndarray, other: np.ndarray, size: np.ndarray, letter: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,20 +154,28 @@ def near_words(indexed: list[bytes], asked: list[bytes], halves: np.ndarray, fro
     alphabet = np.unique(np.concatenate([text, patterns]))  # the delimiter comes first
     text, patterns = (np.searchsorted(alphabet, x) + DELIMITER for x in (text, patterns))
     letters = len(alphabet) + DELIMITER
-    ahead, back = Index(text, letters), Index(text[::-1], letters)
     number = np.zeros(len(text) + 1, np.int64)
     number[marks] = np.arange(len(marks))
     starts, ends = bounds[:-1], bounds[1:] + 1
-    pairs = []
-    one = np.flatnonzero(from_start)
-    query, _, place = search(back, patterns, starts[one], ends[one], halves[one] + 1)
-    pairs.append(np.stack([one[query], number[ahead.suffixes[place]]]))
-    two = np.flatnonzero(~from_start)
-    query, place, _ = search(ahead, patterns[::-1], len(patterns) - ends[two], len(patterns) - starts[two], halves[two] + 1)
-    pairs.append(np.stack([two[query], number[ahead.suffixes[place]]]))
+    # An index takes much memory, so the second is built when the first is gone.
+    index, pairs = Index(text, letters), []
+    suffixes = index.suffixes
+    for two in _parts(np.flatnonzero(~from_start)):
+        query, place, _ = search(index, patterns[::-1], len(patterns) - ends[two], len(patterns) - starts[two], halves[two] + 1)
+        pairs.append(np.stack([two[query], number[suffixes[place]]]))
+    del index
+    index = Index(text[::-1], letters)
+    for one in _parts(np.flatnonzero(from_start)):
+        query, _, place = search(index, patterns, starts[one], ends[one], halves[one] + 1)
+        pairs.append(np.stack([one[query], number[suffixes[place]]]))
     return np.unique(np.concatenate(pairs, axis=1), axis=1)
 
 
+def _parts(asked: np.ndarray) -> list[np.ndarray]:
+    """Runs of words that are searched together; what a search keeps grows with them."""
+    return np.array_split(asked, max(1, -(-len(asked) // SEARCHED_WORDS)))
+
+
 def near_pairs(words: DataFrame, spark: SparkSession) -> DataFrame:
     """``(word, near, near_n)`` for all pairs of ``words(word, n)`` that differ by one letter, both ways."""
     length = F.length("word")

@@ -2,6 +2,7 @@
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -116,3 +117,14 @@ def test_variants_match_all_pairs(spark, monkeypatch, crowded):
     assert any(root(w) != form[w] for w in form)
     if crowded > 1000:
         assert spelling.spelling_variants(docs_of(spark, texts).limit(0), spark).count() == 0
+
+
+def test_word_search_takes_little_memory_for_many_words():
+    draw = np.random.default_rng(1)
+    words = [bytes(w) for w in draw.integers(97, 107, (2000, 8), np.uint8)]
+    asked = words * 10
+    tracemalloc.start()
+    spelling.near_words(words, asked, np.full(len(asked), 4), np.ones(len(asked), bool))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15e6
