@@ -196,28 +196,20 @@ def log_probabilities(weights: np.ndarray, features: np.ndarray, classes: np.nda
 
 
 class Trainer:
-    """Gradient steps on one task's tokens, with a rate for each feature.
-
-    Every token is learned from, by one of its digits, drawn at random: on average
-    the step is the one of all three, at a third of the cost.
-    """
+    """Gradient steps on all digits of one task's tokens, with a rate for each feature."""
 
     def __init__(self, weights: np.ndarray):
         self.weights = weights.copy()
         self.squares = np.full(len(weights), 1e-2, np.float32)
         self.seen = np.zeros(len(weights), np.float32)
-        self.draw = np.random.default_rng(1)
 
     def learn(self, features: np.ndarray, classes: np.ndarray) -> None:
         for at in range(0, len(classes), BATCH):
             rows, digits = _steps(features[:, at:at + BATCH], classes[at:at + BATCH])
-            each = np.arange(len(digits) // DIGITS)
-            drawn = each + len(each) * self.draw.integers(0, DIGITS, len(each))
-            rows, digits = rows[:, drawn], digits[drawn]
             missed = _scores(self.weights, rows)
             np.exp(missed, out=missed)
             missed *= (-1 / _sums(missed))[:, None]
-            missed[each, digits] += 1
+            missed[np.arange(len(digits)), digits] += 1
             every = rows.ravel()
             order = np.argsort(every)
             ordered = every.take(order)

@@ -128,3 +128,11 @@ def test_word_search_takes_little_memory_for_many_words():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 15e6
+
+
+def test_every_digit_of_a_class_is_learned():
+    # Each token stands alone with its feature, so each of its three digits has a weight of its own.
+    features = np.arange(1, 101, dtype=np.uint32)[None] * np.uint32(7919)
+    trainer = maxent_lm.Trainer(np.zeros((1 << maxent_lm.ROW_BITS, maxent_lm.WIDTH), np.float32))
+    trainer.learn(features, np.arange(100, dtype=np.int32) * 40)
+    assert trainer.seen.sum() == 300
