@@ -5,6 +5,7 @@ import pytest
 
 from aeroprism.plans import cleaning
 from aeroprism.plans.common import raw_tables
+from aeroprism.sources import sinks
 from aeroprism.sources.sinks import export_csv
 from aeroprism.sources.tables import read_delimited
 from aeroprism.streaming import ingested_flights, start_ingest
@@ -24,6 +25,13 @@ def test_text_values_survive(spark, tmp_path):
     assert rows_of(read_delimited(spark, f"{tmp_path}/t")) == sorted(((a, str(i), b) for a, i, b in rows), key=str)
 
 
+def test_large_tables_come_in_many_text_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FILE_ROWS", 3)
+    export_csv(spark.range(10).coalesce(1), f"{tmp_path}/t")
+    files = [f for f in os.listdir(f"{tmp_path}/t") if f.endswith(".csv")]
+    assert len(files) == 4 and rows_of(read_delimited(spark, f"{tmp_path}/t")) == [(str(i),) for i in range(10)]
+
+
 def test_cleaning_from_text_equals_cleaning(spark, small_dir, tmp_path):
     for name in TABLES:
         table = spark.read.parquet(f"{small_dir}/{name}.parquet")
