@@ -10,7 +10,7 @@ from aeroprism.functions.geo import geodesic_km
 from aeroprism.operators.airports import add_airport_features
 from aeroprism.operators.diagnostics import REQUIRED_FEATURES, feature_checks
 from aeroprism.operators.encoding import OneHotVocabulary
-from aeroprism.operators.features import FeatureModel
+from aeroprism.operators.features import FeatureModel, FeaturePreparation
 from aeroprism.plans import features as fe
 from aeroprism.plans.cleaning import clean_flights
 from aeroprism.session import named_path
@@ -102,3 +102,10 @@ def test_a_missing_flight_column_is_an_error(spark, small_dir, tmp_path):
     spark.read.parquet(os.path.join(small_dir, "flight_records.parquet")).drop("AIRLINE").write.parquet(path)
     with pytest.raises(ValueError, match="AIRLINE"):
         read_flight_records(spark, path)
+
+
+def test_preparation_never_keeps_whole_rows(spark, small_dir, monkeypatch):
+    cleaned, kept, own = clean_flights(spark, small_dir), [], type(spark.range(1)).persist
+    monkeypatch.setattr(type(cleaned), "persist", lambda df, *a: kept.append(len(df.columns)) or own(df, *a))
+    FeaturePreparation("A").fit(cleaned)
+    assert all(n <= 3 for n in kept)
