@@ -23,7 +23,7 @@ from aeroprism.operators.profile import (
     value_counts,
     value_summary,
 )
-from aeroprism.operators.quantiles import column_quantiles
+from aeroprism.operators.quantiles import scanned_quantiles
 
 NO_MISSING = "no missing values"
 DROP = "drop_column (all null)"
@@ -126,7 +126,7 @@ def fill_expressions(df: DataFrame, stats: dict | None = None, modes: dict[str,
         modes = column_modes(df, need) if need else {}
     if medians is None:
         need = [c for c, r in recs.items() if r in (PERCENTAGE, LARGE_COUNTS, ROBUST)]
-        medians = {c: q.get(0.5) for c, q in column_quantiles(df, need, probs=(0.5,)).items()}
+        medians = {c: q.get(0.5) for c, q in scanned_quantiles(df, need, probs=(0.5,)).items()}
     out = []
     for f in df.schema.fields:
         c, r = f.name, recs[f.name]

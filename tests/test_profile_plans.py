@@ -1,8 +1,10 @@
 """Correlations and histograms on small hand-made tables."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from aeroprism.operators import profile as pf
+from aeroprism.operators import quantiles
 from aeroprism.operators.recommend import apply_fill_expressions, missing_value_profile
 
 
@@ -58,3 +60,15 @@ def test_missing_value_profile_by_hand(spark):
     filled = apply_fill_expressions(df, [(c, r.example) for c, r in found.items()])
     assert filled.columns == ["record_id", "n", "flag", "kind", "late"]
     assert tuple(filled.where("record_id = 3").first()) == (3, 5, 0.0, "a", "y")
+
+
+def test_quantiles_shuffle_only_values_near_them(spark, monkeypatch):
+    rows = spark.range(100_000).select((F.col("id") * 7919 % 100_000).alias("x"), F.when(F.col("id") % 3 > 0, F.lit(5.0)).alias("y"),
+                                       F.lit(None).cast("double").alias("z"))
+    expected, sizes, own = quantiles.column_quantiles(rows, ["x", "y", "z"]), [], quantiles._neighbours
+    monkeypatch.setattr(quantiles, "_neighbours", lambda df, *a: sizes.append(df.distinct().count()) or own(df, *a))
+    assert quantiles.scanned_quantiles(rows, ["x", "y", "z"]) == expected
+    assert len(sizes) == 1 and sizes[0] < 2000
+    # Bounds that are too far off are noticed, and all values are looked at.
+    monkeypatch.setattr(quantiles.F, "percentile_approx", lambda c, edges, _: F.array(*[F.lit(1.0) for _ in edges]))
+    assert quantiles.scanned_quantiles(rows, ["x", "y", "z"]) == expected
