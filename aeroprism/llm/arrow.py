@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+# Rows that are held as Python values at once; a batch of long texts would take several times its size.
+HELD_ROWS = 512
+
+
 def map_rows(df: DataFrame, schema: StructType,
              start: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """One output row per input row, computed in Arrow batches.
@@ -23,7 +27,9 @@ def map_rows(df: DataFrame, schema: StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = start()
         for batch in batches:
-            yield as_batch(map(row, *(c.to_pylist() for c in batch.columns)), target)
+            for at in range(0, batch.num_rows, HELD_ROWS):
+                part = batch.slice(at, HELD_ROWS)
+                yield as_batch(map(row, *(c.to_pylist() for c in part.columns)), target)
 
     return df.mapInArrow(run, schema)
 

@@ -23,7 +23,8 @@ from aeroprism.session import persist
 
 # Words are runs of the Latin-1 letters' block; A-Z is lowered.
 LETTERS = rb"a-z\xc0-\xff"
-COUNTER_WORDS = 200_000
+# Different words that a task counts before it passes them on.
+COUNTER_WORDS = 50_000
 # Words in one index, about.
 INDEX_WORDS = 16_384
 # Words searched at once, at most.
