@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroprism import schemas
-from aeroprism.operators.cleaning import CLEANED_COLUMNS
+from aeroprism.operators.cleaning import CLEANED_COLUMNS, project_flights
 from aeroprism.operators.drift import period_drift
 from aeroprism.operators.loading_profile import extend_profile
 from aeroprism.plans.cleaning import clean_flights
-from aeroprism.plans.common import CLEANED_CTE, flights
-from aeroprism.session import lasting_path
+from aeroprism.plans.common import CLEANED_CTE, cleaned_rows, flights
+from aeroprism.session import lasting_path, persist
 
 # Columns whose distribution is compared from month to month.
 COMPARED_COLUMNS = [c for c in CLEANED_COLUMNS if c not in (schemas.ID, "MONTH", "DAY")]
@@ -30,9 +30,13 @@ def monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each month's cleaned flights depart from all earlier months, column by column.
 
     A re-delivered flight counts once. A large distance says that a model trained
-    on the earlier months may need new training."""
-    once = clean_flights(spark, folder).dropDuplicates([schemas.ID])
-    return period_drift(once, "MONTH", COMPARED_COLUMNS)
+    on the earlier months may need new training.
+
+    Re-deliveries are dropped once for all columns, and before names and places
+    are attached, so that only the flights' own columns are shuffled."""
+    own = project_flights(clean_flights(spark, folder))
+    once = persist(own.dropDuplicates([schemas.ID]), spark, "flights-once")
+    return period_drift(cleaned_rows(spark, folder, once), "MONTH", COMPARED_COLUMNS)
 
 
 def _drift_sql(column: str) -> str:

@@ -73,3 +73,11 @@ def test_drift_of_small_groups(spark):
     assert found == {(2, "s"): (0.0, 0.0, 0.5), (2, "x"): (0.0, 0.0, 0.5), (2, "gaps"): (0.5, 1.0, None),
                      (4, "s"): (1.0, 0.0, None), (4, "x"): (0.0, 0.0, 1.0), (4, "gaps"): (0.0, 0.75, 0.0)}
     assert period_drift(df.where("m = 1"), "m", ["s"]).count() == 0
+
+
+def test_drift_drops_redeliveries_once(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(monitoring, "period_drift", lambda df, *_: seen.append(df) or df)
+    plan = monitoring.monthly_drift(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(record_id" not in plan
+    assert seen[0].count() == seen[0].select("record_id").distinct().count()
