@@ -106,3 +106,12 @@ def test_target_leakage_planted_constant(spark):
     assert f["k"].is_constant and f["k"].matches_first_label
     assert not f["t"].is_constant and not f["t"].pure_predictor
     assert f["u"].pure_predictor and not f["u"].matches_first_label
+
+
+def test_leakage_report_splits_the_flights_own_columns(spark, small_dir):
+    split, train = dg.split_imputed(spark, small_dir)
+    assert "ORIGIN_CITY" not in split.columns and "ORIGIN_CITY" in train.columns
+    whole = sm.stratified_split(dg._imputed_rows(spark, small_dir), "Flight_Status", "record_id", 0.2, 42)
+    expected = whole.where("split = 'train'").drop("split")
+    assert train.columns == expected.columns and train.count() == expected.count()
+    assert train.exceptAll(expected).count() == 0
