@@ -115,3 +115,8 @@ def test_leakage_report_splits_the_flights_own_columns(spark, small_dir):
     expected = whole.where("split = 'train'").drop("split")
     assert train.columns == expected.columns and train.count() == expected.count()
     assert train.exceptAll(expected).count() == 0
+
+
+def test_feature_checks_read_the_written_flights(spark, small_dir):
+    files = dg.featured_table(spark, small_dir).inputFiles()
+    assert files and not any("flight_records.parquet" in f for f in files)
