@@ -38,6 +38,8 @@ FREQUENT = 1 / (1 << 18)
 ROW_BITS = 18
 CHUNKS = 64
 RATE, BATCH = 0.15, 4096
+# A row of the weight table and the number of a step (a digit of a token of a batch) fit in 32 bits.
+STEP_BITS = 32 - ROW_BITS
 # Pairs of words before are a feature where both are among so many of the most frequent.
 PAIRED = 1000
 LARGEST = 16.0
@@ -195,6 +197,30 @@ def log_probabilities(weights: np.ndarray, features: np.ndarray, classes: np.nda
     return found
 
 
+def _grouped(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the weight table in order, where each begins, how often it occurs, and at which steps.
+
+    Row and step share one 32-bit number, since numbers sort much faster than positions do.
+    """
+    packed = (rows.astype(np.uint32) << np.uint32(STEP_BITS)) | np.arange(rows.shape[1], dtype=np.uint32)
+    packed = np.sort(packed, axis=None)
+    ordered = (packed >> np.uint32(STEP_BITS)).astype(np.int32)
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered, starts, np.diff(starts, append=len(ordered)), (packed & np.uint32((1 << STEP_BITS) - 1)).astype(np.int32)
+
+
+def _group_sums(values: np.ndarray, found: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums of ``values[found]`` over groups that begin at ``starts``; most have one or two members."""
+    sums = values.take(found.take(starts), axis=0)
+    two, more = np.flatnonzero(lengths == 2), np.flatnonzero(lengths > 2)
+    sums[two] += values.take(found.take(starts.take(two) + 1), axis=0)
+    if len(more):
+        members = values.take(found[np.repeat(lengths > 2, lengths)], axis=0)
+        sizes = lengths.take(more)
+        sums[more] = np.add.reduceat(members, np.cumsum(sizes) - sizes, axis=0)
+    return sums
+
+
 class Trainer:
     """Gradient steps on all digits of one task's tokens, with a rate for each feature."""
 
@@ -210,18 +236,15 @@ class Trainer:
             np.exp(missed, out=missed)
             missed *= (-1 / _sums(missed))[:, None]
             missed[np.arange(len(digits)), digits] += 1
-            every = rows.ravel()
-            order = np.argsort(every)
-            ordered = every.take(order)
-            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            step = np.add.reduceat(missed.take(order % len(digits), axis=0), starts, axis=0)
-            touched = ordered[starts]
+            ordered, starts, lengths, found = _grouped(rows)
+            touched = ordered.take(starts)
+            step = _group_sums(missed, found, starts, lengths)
             squares = self.squares.take(touched) + np.einsum("ij,ij->i", step, step) / WIDTH
             self.squares[touched] = squares
             step *= (RATE / np.sqrt(squares))[:, None]
             step += self.weights.take(touched, axis=0)
             self.weights[touched] = np.clip(step, -LARGEST, LARGEST, out=step)
-            self.seen[touched] += np.diff(np.append(starts, len(ordered)))
+            self.seen[touched] += lengths
 
 
 def _merged(parts: DataFrame, *by: str) -> DataFrame:

@@ -136,3 +136,16 @@ def test_every_digit_of_a_class_is_learned():
     trainer = maxent_lm.Trainer(np.zeros((1 << maxent_lm.ROW_BITS, maxent_lm.WIDTH), np.float32))
     trainer.learn(features, np.arange(100, dtype=np.int32) * 40)
     assert trainer.seen.sum() == 300
+
+
+def test_gradients_of_a_row_are_summed_wherever_it_occurs():
+    rows = np.random.default_rng(3).integers(0, 400, (5, maxent_lm.BATCH * maxent_lm.DIGITS)).astype(np.int32)
+    # The last row of the table, one that is met twice, and the largest batch: nothing runs over.
+    rows[0], rows[1, :2], rows[2, 7] = 0, (1 << maxent_lm.ROW_BITS) - 1, 1 << 17
+    values = np.random.default_rng(4).normal(size=(rows.shape[1], maxent_lm.WIDTH))
+    expected = np.zeros((1 << maxent_lm.ROW_BITS, maxent_lm.WIDTH))
+    for own in rows:
+        np.add.at(expected, own, values)
+    ordered, starts, lengths, found = maxent_lm._grouped(rows)
+    assert np.array_equal(ordered[starts], np.unique(rows)) and lengths.sum() == rows.size
+    assert np.allclose(maxent_lm._group_sums(values, found, starts, lengths), expected[ordered[starts]])
