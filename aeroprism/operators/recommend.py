@@ -44,14 +44,17 @@ def column_statistics(df: DataFrame, distinct: dict[str, int] | None = None) ->
     """
     num = numeric_columns(df)
     txt = text_columns(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls::{c}") for c in df.columns]
-    for c in num:
-        v = F.col(c).cast("double")
-        aggs += [F.min(v).alias(f"min::{c}"), F.max(v).alias(f"max::{c}"),
-                 F.stddev_samp(v).alias(f"std::{c}"), F.avg(v).alias(f"mean::{c}"),
-                 F.count_if(~v.isin(0.0, 1.0)).alias(f"nonbin::{c}")]
-    row = df.agg(*aggs).first()
+    row = df.agg(F.count(F.lit(1)).alias("__rows"),
+                 *[F.count_if(F.col(c).isNull()).alias(f"nulls::{c}") for c in df.columns]).first().asDict()
+    # The code of one aggregate over many columns is too long to be compiled, so few go together.
+    for at in range(0, len(num), 4):
+        aggs = []
+        for c in num[at:at + 4]:
+            v = F.col(c).cast("double")
+            aggs += [F.min(v).alias(f"min::{c}"), F.max(v).alias(f"max::{c}"),
+                     F.stddev_samp(v).alias(f"std::{c}"), F.avg(v).alias(f"mean::{c}"),
+                     F.count_if(~v.isin(0.0, 1.0)).alias(f"nonbin::{c}")]
+        row |= df.agg(*aggs).first().asDict()
     if distinct is None:
         distinct = {}
         for r in value_counts(df, txt, "text").groupBy("column_name").count().collect() if txt else ():

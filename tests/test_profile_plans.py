@@ -72,3 +72,10 @@ def test_quantiles_shuffle_only_values_near_them(spark, monkeypatch):
     # Bounds that are too far off are noticed, and all values are looked at.
     monkeypatch.setattr(quantiles.F, "percentile_approx", lambda c, edges, _: F.array(*[F.lit(1.0) for _ in edges]))
     assert quantiles.scanned_quantiles(rows, ["x", "y", "z"]) == expected
+
+
+def test_most_frequent_values_and_ties(spark):
+    rows = spark.createDataFrame([(7, "b"), (3, "a"), (3, "b"), (7, "a"), (5, None), (None, "c")], "x int, t string")
+    assert pf.counted_values(pf.value_counts(rows, ["x"], "integral")) == {"x": (3, 3, 2)}
+    assert pf.counted_values(pf.value_counts(rows, ["t"], "text")) == {"t": (3, "a", 2)}
+    assert pf.counted_values(pf.value_counts(rows.limit(0), ["t"], "text")) == {}
