@@ -1,6 +1,7 @@
 """Correlations and histograms on small hand-made tables."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aeroprism.operators import profile as pf
@@ -79,3 +80,14 @@ def test_most_frequent_values_and_ties(spark):
     assert pf.counted_values(pf.value_counts(rows, ["x"], "integral")) == {"x": (3, 3, 2)}
     assert pf.counted_values(pf.value_counts(rows, ["t"], "text")) == {"t": (3, "a", 2)}
     assert pf.counted_values(pf.value_counts(rows.limit(0), ["t"], "text")) == {}
+
+
+@pytest.mark.parametrize("alike", [False, True])
+def test_rows_are_copies_only_if_every_column_is_equal(spark, monkeypatch, alike):
+    if alike:  # even if all rows had the same hash
+        monkeypatch.setattr(pf.F, "xxhash64", lambda *_: F.lit(1).cast("long"))
+    rows = spark.createDataFrame([(1, None, 0.0), (1, None, -0.0), (None, "1", 0.0), (1, "a", 0.0), (1, "a ", 0.0),
+                                  (1, "a", 0.0), (1, "a", 0.0), (2, "a", float("nan")), (2, "a", float("nan"))],
+                                 "x int, t string, d double")
+    assert tuple(pf.duplicate_rows(rows).first()) == (9, 5, 4)
+    assert tuple(pf.duplicate_rows(rows.limit(0)).first()) == (0, 0, 0)
