@@ -80,7 +80,7 @@ def test_report_summarises_numbers_once(spark, monkeypatch):
 
 def test_later_jobs_reuse_tables_and_leave_them_readable(spark, small_dir, tmp_path):
     for name in os.listdir(small_dir):
-        shutil.copy(os.path.join(small_dir, name), tmp_path)
+        shutil.copyfile(os.path.join(small_dir, name), tmp_path / name)  # the copy can be written, whatever the original allows
     folder = str(tmp_path)
     cleaned, split = cleaning.clean_flights(spark, folder), sampling.stratified_split(spark, folder)
     features.build_feature_table(spark, folder)
